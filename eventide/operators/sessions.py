@@ -224,9 +224,26 @@ def tag_sessions(
     return tagged.drop(*[c for c in tagged.columns if c.startswith("_")])
 
 
-# ---------------------------------------------------------------------------
-# Per-event building blocks, for ordered output of one key's rows.
-
-
-def order_window(keys: Sequence[str], time: str, tiebreak: Sequence[str]) -> Window:
-    return Window.partitionBy(*keys).orderBy(F.col(time).asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in tiebreak])
+def gap_sessions_in_batch(
+    events: DataFrame,
+    keys: Sequence[str] | str | None = None,
+    time: str = "event_time",
+    gap_seconds: float = DEFAULT_GAP_SECONDS,
+) -> DataFrame:
+    """Gap sessions of one bounded micro-batch, in a single shuffle.
+
+    A per-key window is safe here because its input is one micro-batch, whose
+    size the stream's pacing bounds; use :func:`gap_sessions` for tables."""
+    spec = _spec(keys, time, gap_seconds, DEFAULT_BUCKET_SECONDS)
+    w = Window.partitionBy(*spec.keys).orderBy(spec.time)
+    us = F.unix_micros(F.col(spec.time))
+    brk = F.when(us - F.lag(us).over(w) > F.lit(spec.gap_us), 1).otherwise(0)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    tagged = events.where(F.col(spec.time).isNotNull()).withColumn("_brk", brk).withColumn(
+        "_sid", F.sum("_brk").over(running)
+    )
+    return tagged.groupBy(*spec.keys, "_sid").agg(
+        F.min(spec.time).alias("first_event_time"),
+        F.max(spec.time).alias("last_event_time"),
+        F.count(F.lit(1)).alias("number_events"),
+    ).drop("_sid")

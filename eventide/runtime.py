@@ -19,6 +19,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.sparkContext.getConf().get(CHECKPOINT_DIR_CONF, None)
     if not root:
         root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError(f"{CHECKPOINT_DIR_CONF} is not set; jobs need a shared folder for their files")
     return root.rstrip("/")

@@ -82,3 +82,16 @@ def csv_static_scan(spark: SparkSession, path: str, schema: str = COMPANY_SCHEMA
         .schema(schema)
         .csv(path)
     )
+
+
+def ingest_feed(spark: SparkSession, landing_root: str, feed: str, table_path: str) -> DataFrame:
+    """Read the landed CSV files of a feed (``<landing_root>/<feed>/*.csv``)
+    with the declared schema and write them to ``table_path`` as typed rows
+    with their file name (``<feed>/<file>``). Returns the written table."""
+    root = landing_root.rstrip("/")
+    rows = read_feed(spark, f"{root}/{feed}", feed, with_file_name=True)
+    named = rows.withColumn(
+        "file_name", F.concat(F.lit(f"{feed}/"), F.substring_index(F.col("_file"), "/", -1))
+    ).drop("_file")
+    named.select("file_name", *FEED_COLUMNS[feed]).write.mode("overwrite").parquet(table_path)
+    return spark.read.parquet(table_path)

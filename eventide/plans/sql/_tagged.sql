@@ -1,3 +1,4 @@
+-- Running sums of break flags use the default RANGE frame over time, so tied rows always share a session.
 -- Shared prefix: timed user events with their 5-second gap session number.
 WITH gaps AS (
   SELECT event_id, file_no, user_id, event_time, arrived_at,
@@ -7,7 +8,7 @@ WITH gaps AS (
 tagged AS (
   SELECT *, CASE WHEN gap_us > 5000000 THEN 1 ELSE 0 END AS session_break,
     CAST(sum(CASE WHEN gap_us > 5000000 THEN 1 ELSE 0 END) OVER (
-      PARTITION BY user_id ORDER BY event_time, event_id, file_no ROWS UNBOUNDED PRECEDING) AS BIGINT) AS session_id
+      PARTITION BY user_id ORDER BY event_time) AS BIGINT) AS session_id
   FROM gaps),
 tagged_last AS (
   SELECT *, max(event_time) OVER (PARTITION BY user_id, session_id) AS session_last FROM tagged),

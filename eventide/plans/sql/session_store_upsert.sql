@@ -9,7 +9,7 @@ b AS (
       OR epoch_us(s) - epoch_us(max(e) OVER (PARTITION BY user_id ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) > 5000000
     THEN 1 ELSE 0 END AS brk
   FROM blocks),
-c AS (SELECT *, sum(brk) OVER (PARTITION BY user_id ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS sid FROM b)
+c AS (SELECT *, sum(brk) OVER (PARTITION BY user_id ORDER BY s) AS sid FROM b)
 SELECT user_id, min(s) AS first_event_time, max(e) AS last_event_time,
   CASE WHEN bool_or(n IS NULL) THEN NULL ELSE sum(n) END AS number_events, bool_or(st) AS from_store
 FROM c GROUP BY user_id, sid

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.timecalc import MICROS_PER_SECOND, seconds_between
+from eventide.functions.timecalc import MICROS_PER_SECOND, seconds_between, utc_hour
 from eventide.operators.ordering import number_rows, with_previous_time
 from eventide.operators.sessions import DEFAULT_GAP_SECONDS
 
@@ -135,7 +135,7 @@ def hourly_active_users(events: DataFrame, key: str = "user_id", time: str = "ev
     """Per UTC hour of event time: rows and distinct non-NULL keys."""
     return (
         events.where(F.col(time).isNotNull())
-        .groupBy(F.date_trunc("hour", F.col(time)).alias("hour"))
+        .groupBy(utc_hour(time).alias("hour"))
         .agg(F.count(F.lit(1)).alias("events"), F.countDistinct(key).alias("users"))
     )
 
@@ -149,7 +149,7 @@ def approx_hourly_active_users(
     volume; ``rsd`` 0.01 keeps nearly all hours well inside 10 %."""
     return (
         events.where(F.col(time).isNotNull())
-        .groupBy(F.date_trunc("hour", F.col(time)).alias("hour"))
+        .groupBy(utc_hour(time).alias("hour"))
         .agg(F.approx_count_distinct(key, rsd).alias("approx_users"))
     )
 

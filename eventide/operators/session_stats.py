@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.timecalc import MICROS_PER_SECOND, seconds_between
+from eventide.functions.timecalc import MICROS_PER_MINUTE, MICROS_PER_SECOND, floor_micros, seconds_between, utc_date
 
 
 def _duration(sessions: DataFrame) -> F.Column:
@@ -44,7 +44,7 @@ def user_session_stats(sessions: DataFrame, key: str = "user_id") -> DataFrame:
 def daily_session_stats(sessions: DataFrame, key: str = "user_id") -> DataFrame:
     """Per UTC date of session start: sessions, events, distinct keys, mean size and duration."""
     return (
-        sessions.groupBy(F.to_date("first_event_time").alias("day"))
+        sessions.groupBy(utc_date("first_event_time").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("sessions"),
             F.sum("number_events").cast("bigint").alias("events"),
@@ -74,13 +74,13 @@ def concurrent_sessions_per_minute(sessions: DataFrame) -> DataFrame:
     to the one holding its last, so each session expands to its own minutes
     and the expansion grows with the output, not with the input."""
     minutes = F.sequence(
-        F.date_trunc("minute", F.col("first_event_time")),
-        F.date_trunc("minute", F.col("last_event_time")),
-        F.expr("INTERVAL 1 MINUTE"),
+        floor_micros("first_event_time", MICROS_PER_MINUTE),
+        floor_micros("last_event_time", MICROS_PER_MINUTE),
+        F.lit(MICROS_PER_MINUTE),
     )
     return (
-        sessions.select(F.explode(minutes).alias("minute"))
-        .groupBy("minute")
+        sessions.select(F.explode(minutes).alias("_m"))
+        .groupBy(F.timestamp_micros("_m").alias("minute"))
         .agg(F.count(F.lit(1)).alias("active_sessions"))
     )
 

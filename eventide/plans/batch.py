@@ -312,7 +312,7 @@ def export_sessions_csv(sessions: DataFrame, target: str) -> None:
     A batch is the UTC day the sessions start on, numbered in days since the
     epoch. Only the batches present are overwritten, so a replayed batch
     replaces its files instead of adding copies."""
-    batch = F.datediff(F.to_date("first_event_time"), F.lit("1970-01-01").cast("date"))
+    batch = F.floor(F.unix_micros("first_event_time") / F.lit(86_400_000_000)).cast("int")
     out = sessions.select(*SESSION_OUT, batch.alias("batch_id"))
     (
         out.write.mode("overwrite")

@@ -8,6 +8,8 @@ stored sessions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,13 +48,16 @@ def chain_intervals(
     key: str = "user_id",
     gap_seconds: float = DEFAULT_GAP_SECONDS,
     bucket_seconds: float = DEFAULT_BUCKET_SECONDS,
+    carry_max: Sequence[str] = (),
 ) -> DataFrame:
     """Merge time intervals per key into sessions.
 
     ``blocks`` has the key, ``_s`` and ``_e`` (start and end in microseconds),
     ``_n`` (events, NULL for unknown) and ``_st`` (from the store). Ordered by
     start, a block joins the current session when its start is at most the
-    gap after the greatest end so far, else it starts a new one.
+    gap after the greatest end so far, else it starts a new one. Each column
+    named in ``carry_max`` is kept as its greatest value over the session's
+    blocks.
 
     Blocks are bucketed by start. Within a (key, bucket) a window chains them
     into local runs. A run joins the session carried in from earlier buckets
@@ -78,6 +83,7 @@ def chain_intervals(
         F.sum("_n").alias("_rn"),
         F.max(F.when(F.col("_n").isNull(), 1).otherwise(0)).alias("_unknown"),
         F.max(F.col("_st").cast("int")).alias("_rst"),
+        *[F.max(c).alias(c) for c in carry_max],
     )
     # Per bucket: its greatest end, and how many leading runs join the session
     # carried in from earlier buckets.
@@ -113,6 +119,7 @@ def chain_intervals(
         F.sum("_rn").alias("_n"),
         F.max("_unknown").alias("_unknown"),
         F.max("_rst").alias("_st"),
+        *[F.max(c).alias(c) for c in carry_max],
     )
     return merged.select(
         F.col(f"_k.{key}").alias(key),
@@ -120,6 +127,7 @@ def chain_intervals(
         F.timestamp_micros("_e").alias("last_event_time"),
         F.when(F.col("_unknown") == 1, F.lit(None)).otherwise(F.col("_n")).cast("bigint").alias("number_events"),
         (F.col("_st") == 1).alias("from_store"),
+        *carry_max,
     )
 
 

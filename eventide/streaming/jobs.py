@@ -22,10 +22,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventide.functions.timecalc import MICROS_PER_SECOND
-from eventide.operators import enrich, sessions as sess
+from eventide.operators import enrich, sessions as sess, store
 from eventide.sources import csv as csvsrc
 from eventide.sources.files import COMPANY_EVENT_FILE_SCHEMA, USER_EVENT_FILE_SCHEMA, paced_file_stream
-from eventide.streaming.stateful import gap_session_state, late_split_state, timer_session_state
+from eventide.streaming.stateful import (
+    gap_session_state,
+    late_split_state,
+    session_fragment_state,
+    timer_session_state,
+)
 
 log = logging.getLogger(__name__)
 
@@ -127,6 +132,103 @@ def open_gap_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
     )
 
 
+# --- file-by-file session table ---------------------------------------------
+
+FRAGMENT_BUCKET_SECONDS = 3600.0
+FRAGMENT_STATE = "firsts ARRAY<BIGINT>, lasts ARRAY<BIGINT>, counts ARRAY<BIGINT>, files ARRAY<BIGINT>"
+FRAGMENT_OUTPUT = "user_id STRING, bucket BIGINT, fragments BIGINT"
+
+
+def session_fragment_stream(
+    events: DataFrame, gap_seconds: float = GAP_SECONDS, bucket_seconds: float = FRAGMENT_BUCKET_SECONDS
+) -> DataFrame:
+    """Keep the gap sessions of everything seen so far in state, per user and
+    event-time bucket, merging every new row whatever its age.
+
+    Keying by (user, bucket) instead of by user bounds each state entry: a
+    bucket of ``bucket_seconds`` holds at most ``bucket_seconds / gap + 1``
+    fragments however many events the user has, so a user with a third of
+    all rows spreads over many keys and state partitions. Emits the touched
+    keys of each micro-batch."""
+    gap_us = int(round(gap_seconds * MICROS_PER_SECOND))
+    b = max(1, int(round(bucket_seconds * MICROS_PER_SECOND)))
+    us = F.unix_micros("event_time")
+    timed = events.where(F.col("event_time").isNotNull()).select(
+        "user_id", "file_no", "event_time", ((us - F.pmod(us, F.lit(b))) / F.lit(b)).cast("bigint").alias("bucket")
+    )
+    return timed.groupBy("user_id", "bucket").applyInPandasWithState(
+        session_fragment_state(gap_us, ["user_id", "bucket"]),
+        FRAGMENT_OUTPUT,
+        FRAGMENT_STATE,
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+
+
+def run_incremental_sessions(
+    spark: SparkSession,
+    source: str,
+    checkpoint: str,
+    changes: str | None = None,
+    gap_seconds: float = GAP_SECONDS,
+    bucket_seconds: float = FRAGMENT_BUCKET_SECONDS,
+    state_partitions: int | None = None,
+    file_format: str = "parquet",
+) -> StreamingQuery:
+    """Maintain the session table file by file: each landed file is one
+    micro-batch that merges its rows into the table kept in the checkpoint's
+    state store. The checkpoint records the files taken, so a stopped run
+    resumes at the next file. ``changes``, when given, receives the (user,
+    bucket) keys each file touched, for downstream jobs that refresh only
+    those."""
+    s = stream_session(spark, state_partitions)
+    events = paced_file_stream(s, source, USER_EVENT_FILE_SCHEMA, file_format)
+    touched = session_fragment_stream(events, gap_seconds, bucket_seconds)
+    if changes:
+        writer = touched.writeStream.format("parquet").option("path", changes)
+    else:
+        writer = touched.writeStream.format("noop")
+    writer = writer.outputMode("append").option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    return run_until_caught_up(writer.start())
+
+
+def incremental_session_table(
+    spark: SparkSession,
+    checkpoint: str,
+    gap_seconds: float = GAP_SECONDS,
+    batch_id: int | None = None,
+) -> DataFrame:
+    """The session table of a file-by-file job, as of its last committed file
+    or of micro-batch ``batch_id``: one row per session with ``last_file_no``,
+    the greatest file number among its rows.
+
+    The fragments are read from the state store in parallel and chained
+    across bucket edges by the gap rule, so a session that crosses an hour
+    comes out whole."""
+    reader = spark.read.format("statestore")
+    if batch_id is not None:
+        reader = reader.option("batchId", int(batch_id))
+    state = reader.load(checkpoint)
+    fragments = state.select(
+        F.col("key.user_id").alias("user_id"),
+        F.explode(
+            F.arrays_zip(
+                "value.groupState.firsts", "value.groupState.lasts", "value.groupState.counts", "value.groupState.files"
+            )
+        ).alias("_f"),
+    )
+    blocks = fragments.select(
+        "user_id",
+        F.col("_f.firsts").alias("_s"),
+        F.col("_f.lasts").alias("_e"),
+        F.col("_f.counts").alias("_n"),
+        F.lit(False).alias("_st"),
+        F.col("_f.files").cast("int").alias("last_file_no"),
+    )
+    sessions = store.chain_intervals(blocks, "user_id", gap_seconds, carry_max=["last_file_no"])
+    return sessions.select("user_id", "first_event_time", "last_event_time", "number_events", "last_file_no")
+
+
 # --- timer sessions -----------------------------------------------------------
 
 

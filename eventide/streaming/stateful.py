@@ -168,3 +168,64 @@ def late_split_state():
             yield out[LATE_SPLIT_COLUMNS]
 
     return fn
+
+
+def merge_fragments(
+    starts: np.ndarray, ends: np.ndarray, counts: np.ndarray, files: np.ndarray, gap_us: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """:func:`merge_intervals` that also keeps each session's greatest file number."""
+    if len(starts) == 0:
+        return starts, ends, counts, files
+    order = np.lexsort((ends, starts))
+    s, e, c, f = starts[order], ends[order], counts[order], files[order]
+    reach = np.maximum.accumulate(e)
+    opens = np.empty(len(s), dtype=bool)
+    opens[0] = True
+    opens[1:] = s[1:] - reach[:-1] > gap_us
+    idx = np.flatnonzero(opens)
+    return (
+        np.minimum.reduceat(s, idx),
+        np.maximum.reduceat(e, idx),
+        np.add.reduceat(c, idx),
+        np.maximum.reduceat(f, idx),
+    )
+
+
+def session_fragment_state(gap_us: int, key_names: list[str]):
+    """State function of the file-by-file session table.
+
+    A key is a user and a time bucket. Its state is the gap sessions of every
+    row seen so far whose time falls in the bucket, as parallel arrays of
+    first time, last time, count (microseconds) and greatest file number.
+    Every row of a new file is merged in, however old: nothing is late, so a
+    row can extend a fragment or join two. The state is the table; the
+    function emits one row per touched key with its fragment count."""
+
+    def fn(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            firsts, lasts, counts, files = state.get
+            s = np.asarray(firsts, dtype="int64")
+            e = np.asarray(lasts, dtype="int64")
+            c = np.asarray(counts, dtype="int64")
+            f = np.asarray(files, dtype="int64")
+        else:
+            s = e = c = f = np.empty(0, dtype="int64")
+        parts = [frame for frame in frames if not frame.empty]
+        if parts:
+            rows = pd.concat(parts, ignore_index=True)
+            rows = rows[rows["event_time"].notna()]
+            t = _micros(rows["event_time"])
+            fno = rows["file_no"].fillna(-1).astype("int64").to_numpy()
+            s = np.concatenate([s, t])
+            e = np.concatenate([e, t])
+            c = np.concatenate([c, np.ones(len(t), dtype="int64")])
+            f = np.concatenate([f, fno])
+        s, e, c, f = merge_fragments(s, e, c, f, gap_us)
+        if len(s) == 0:
+            return
+        state.update((s.tolist(), e.tolist(), c.tolist(), f.tolist()))
+        out = pd.DataFrame({name: [key[i]] for i, name in enumerate(key_names)})
+        out["fragments"] = np.array([len(s)], dtype="int64")
+        yield out
+
+    return fn

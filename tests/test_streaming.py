@@ -3,6 +3,7 @@
 Each inner list is one landed file, so one micro-batch; files get rising
 modification times because a file stream takes them in that order."""
 
+import datetime as dt
 import glob
 import os
 import time
@@ -86,3 +87,56 @@ def test_dedupe_and_running_state(spark, scratch):
     jobs.run_running_state(spark, src, scratch + "/s", scratch + "/ck2")
     state = jobs.final_state(spark.read.parquet(scratch + "/s")).collect()
     assert bag(state) == bag([("a", at(5), at(10), 4)])
+
+
+def _brute_with_files(batches, gap_s=5.0):
+    """Gap sessions of every row of every file, with the greatest file number."""
+    by_user = {}
+    for i, rows in enumerate(batches):
+        for _eid, uid, sec in rows:
+            if sec is not None:
+                by_user.setdefault(uid, []).append((round(sec * 1_000_000), i))
+    gap = round(gap_s * 1_000_000)
+    out = []
+    for user, ts in by_user.items():
+        ts.sort()
+        start, prev, n, top = ts[0][0], ts[0][0], 0, -1
+        for t, f in ts:
+            if n and t - prev > gap:
+                out.append((user, at(start / 1e6), at(prev / 1e6), n, top))
+                start, n, top = t, 0, -1
+            prev, n, top = t, n + 1, max(top, f)
+        out.append((user, at(start / 1e6), at(prev / 1e6), n, top))
+    return bag(out)
+
+
+# Made-up rows: hour edges (3600 s), a late row joining two sessions, ties,
+# repeats, exactly-5-s gaps, a NULL user and a NULL time.
+INCREMENTAL_FILES = [
+    [(1, "a", 3597.0), (2, "a", 3601.0), (3, "b", 10.0), (4, None, 0.0), (5, "c", None)],
+    [(6, "a", 3612.0), (7, "b", 10.0), (8, "b", 15.0), (9, None, 7.0)],
+    [(10, "a", 3606.5), (11, "b", 20.0001), (12, None, 3.5), (13, "d", 7199.0)],
+    [(14, "d", 7203.0), (15, "a", 3590.0), (16, "b", 100.0)],
+]
+
+
+def test_incremental_sessions_match_whole_history(spark, scratch):
+    src = land(spark, scratch + "/in", INCREMENTAL_FILES)
+    jobs.run_incremental_sessions(spark, src, scratch + "/ck", changes=scratch + "/changes", state_partitions=2)
+    got = bag(jobs.incremental_session_table(spark, scratch + "/ck").collect())
+    assert got == _brute_with_files(INCREMENTAL_FILES)
+    # After the first file the table holds the sessions of that file alone.
+    first = bag(jobs.incremental_session_table(spark, scratch + "/ck", batch_id=0).collect())
+    assert first == _brute_with_files(INCREMENTAL_FILES[:1])
+    touched = spark.read.parquet(scratch + "/changes").where("user_id = 'd'").collect()
+    base_hour = int(at(0).replace(tzinfo=dt.timezone.utc).timestamp()) // 3600
+    assert sorted(r.bucket - base_hour for r in touched) == [1, 2]
+
+
+def test_incremental_sessions_resume_at_next_file(spark, scratch):
+    src = land(spark, scratch + "/in", INCREMENTAL_FILES[:2])
+    jobs.run_incremental_sessions(spark, src, scratch + "/ck", state_partitions=2)
+    land(spark, scratch + "/in", INCREMENTAL_FILES[2:], start=2)
+    jobs.run_incremental_sessions(spark, src, scratch + "/ck", state_partitions=2)
+    got = bag(jobs.incremental_session_table(spark, scratch + "/ck").collect())
+    assert got == _brute_with_files(INCREMENTAL_FILES)

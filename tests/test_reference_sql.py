@@ -29,15 +29,25 @@ def test_job_matches_reference_sql(spark, duck, name):
     assert got == want
 
 
-def test_odd_tables(spark, data_dir):
-    """Tables with NULLs, repeated rows and repeated keys."""
-    folder = os.path.join(data_dir, "..", "odd") if not os.path.isdir(os.path.join(data_dir, "odd")) else os.path.join(data_dir, "odd")
+@pytest.fixture(scope="module")
+def odd_duck(data_dir):
+    """Tables with NULLs, repeated rows and repeated keys, beside the scale folders."""
+    folder = os.path.join(data_dir, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables")
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    for name in ["gap_sessions", "session_numbers", "company_event_join", "dedupe_user_events", "session_store_upsert"]:
-        assert bag(getattr(batch, name)(spark, folder).collect()) == bag(con.execute(reference_sql.reference_sql(name)).fetchall()), name
+    return con, folder
+
+
+@pytest.mark.parametrize("name", reference_sql.available())
+def test_job_matches_reference_sql_on_odd_tables(spark, odd_duck, name):
+    con, folder = odd_duck
+    got = bag(getattr(batch, name)(spark, folder).collect())
+    want = bag(con.execute(reference_sql.reference_sql(name)).fetchall())
+    assert got == want
 
 
 def test_approximate_jobs_within_bounds(spark, duck):

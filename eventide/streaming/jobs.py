@@ -45,17 +45,32 @@ LATE_COLUMNS = ["event_id", "file_no", "user_id", "event_time"]
 JOIN_COLUMNS = ["event_id", "user_id", "event_time", "company_id", "file_no", "id", "size"]
 
 
-def stream_session(spark: SparkSession, state_partitions: int | None = None, no_data_batches: bool = True) -> SparkSession:
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def stream_session(
+    spark: SparkSession,
+    state_partitions: int | None = None,
+    no_data_batches: bool = True,
+    large_state: bool = False,
+) -> SparkSession:
     """A child session for one streaming job.
 
     ``state_partitions`` fixes the number of state store partitions when the
     checkpoint is created (later runs keep the checkpoint's). With
-    ``no_data_batches`` off, Spark runs a batch only when a file lands."""
+    ``no_data_batches`` off, Spark runs a batch only when a file lands.
+    ``large_state`` is for jobs whose state grows with the whole input: it
+    keeps state in RocksDB on local disk instead of executor memory and
+    checkpoints only each batch's changes. The provider is fixed when the
+    checkpoint is created, so it applies to new checkpoints only."""
     child = spark.newSession()
     child.conf.set("spark.sql.session.timeZone", "UTC")
     if state_partitions:
         child.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
     child.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "true" if no_data_batches else "false")
+    if large_state:
+        child.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+        child.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     return child
 
 
@@ -181,7 +196,7 @@ def run_incremental_sessions(
     resumes at the next file. ``changes``, when given, receives the (user,
     bucket) keys each file touched, for downstream jobs that refresh only
     those."""
-    s = stream_session(spark, state_partitions)
+    s = stream_session(spark, state_partitions, large_state=True)
     events = paced_file_stream(s, source, USER_EVENT_FILE_SCHEMA, file_format)
     touched = session_fragment_stream(events, gap_seconds, bucket_seconds)
     if changes:
@@ -439,8 +454,9 @@ def run_row_counts(spark: SparkSession, source: str, output: str, checkpoint: st
 def run_dedupe(spark: SparkSession, source: str, output: str, checkpoint: str, file_format: str = "parquet") -> StreamingQuery:
     """Pass each event id the first time it is seen. Seen ids stay in the
     checkpointed state for as long as the job runs, so a repeat is caught
-    however late it arrives."""
-    s = stream_session(spark)
+    however late it arrives; they live in RocksDB, as they grow with the
+    input."""
+    s = stream_session(spark, large_state=True)
     events = paced_file_stream(s, source, USER_EVENT_FILE_SCHEMA, file_format)
     writer = (
         events.dropDuplicates(["event_id"])

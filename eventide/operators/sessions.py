@@ -21,7 +21,9 @@ the whole job. Here the time axis is cut into fixed buckets first:
 
 Per-event tags (session number, session first and last time) come from one
 join of the events with a per-(key, bucket) table on the partitioning the
-first window left, so the events are shuffled exactly once.
+first window left, so the full rows are shuffled once. The per-(key, bucket)
+table is built from a second, narrow pass over the key and time columns
+alone; it has one row per active bucket and is the only side the join moves.
 """
 
 from __future__ import annotations

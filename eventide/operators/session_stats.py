@@ -144,3 +144,44 @@ def ongoing_flag(last_col: str, as_of: str | datetime, gap_seconds: float) -> F.
     its last event plus the gap lies strictly after the clock."""
     gap_us = int(round(gap_seconds * MICROS_PER_SECOND))
     return F.unix_micros(F.col(last_col)) + F.lit(gap_us) > F.lit(as_of_micros(as_of))
+
+
+# Upper edges, in seconds, of the idle-gap classes: a gap falls in the first
+# class whose edge it does not exceed; longer gaps fall in an open last class.
+IDLE_GAP_EDGES_SECONDS = [10, 30, 60, 300, 1800, 7200]
+
+
+def idle_gap_histogram(
+    gaps: DataFrame,
+    key: str = "user_id",
+    gap_seconds: float = 5.0,
+    edges_seconds: list[int] = IDLE_GAP_EDGES_SECONDS,
+) -> DataFrame:
+    """Idle gaps between consecutive sessions, counted per UTC hour of day of
+    the gap's start and per gap-length class, with the distinct non-NULL keys.
+
+    Shows how far past the session gap users usually come back, hour by hour,
+    which is what choosing the gap needs. Classes run from ``gap_from_seconds``
+    (exclusive; the session gap for the first) to ``gap_to_seconds``
+    (inclusive; NULL for the open last class). Input: rows of
+    ``inter_session_gaps``. Counts combine map-side; the output has at most
+    24 rows per class."""
+    idle_us = F.unix_micros("session_start") - F.unix_micros("previous_session_end")
+    lowers = [gap_seconds] + list(edges_seconds)
+    upper = F.lit(None).cast("int")
+    lower = F.lit(lowers[-1])
+    for lo, hi in reversed(list(zip(lowers, edges_seconds))):
+        hit = idle_us <= F.lit(int(hi * MICROS_PER_SECOND))
+        upper = F.when(hit, F.lit(int(hi))).otherwise(upper)
+        lower = F.when(hit, F.lit(lo)).otherwise(lower)
+    hour = F.floor(F.pmod(F.unix_micros("previous_session_end"), F.lit(86_400 * MICROS_PER_SECOND)) / F.lit(3600 * MICROS_PER_SECOND))
+    return (
+        gaps.select(
+            key,
+            hour.cast("int").alias("hour_of_day"),
+            lower.cast("double").alias("gap_from_seconds"),
+            upper.alias("gap_to_seconds"),
+        )
+        .groupBy("hour_of_day", "gap_from_seconds", "gap_to_seconds")
+        .agg(F.count(F.lit(1)).alias("gaps"), F.countDistinct(key).alias("users"))
+    )

@@ -161,6 +161,11 @@ def inter_session_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return ev.inter_session_gaps(tables.user_events(spark, folder), gap_seconds=GAP_SECONDS)
 
 
+def idle_gap_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Idle gaps between sessions per UTC hour of day and gap-length class."""
+    return stats.idle_gap_histogram(inter_session_gaps(spark, folder), gap_seconds=GAP_SECONDS)
+
+
 def concurrent_sessions_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC minute, the sessions active in it."""
     return stats.concurrent_sessions_per_minute(_sessions(spark, folder))

@@ -97,3 +97,22 @@ def test_plan_spreads_hot_keys(spark):
     plan = sess.gap_sessions(events(spark, _random_rows(1, n=20)))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert BASE is not None
+
+
+def test_idle_gap_histogram_classes(spark):
+    from eventide.operators import events as ev, session_stats as stats
+
+    # Made-up rows: gaps of exactly 10 s, just over 10 s, over two hours, a
+    # 5 s gap that stays in its session, and a NULL user.
+    rows = [
+        (1, "a", 0.0, 0), (2, "a", 10.0, 0), (3, "a", 20.000001, 0), (4, "a", 25.000001, 0),
+        (5, "a", 7300.0, 0), (6, None, 100.0, 0), (7, None, 111.0, 0),
+    ]
+    gaps = ev.inter_session_gaps(events(spark, rows))
+    got = {(r.hour_of_day, r.gap_from_seconds, r.gap_to_seconds): (r.gaps, r.users) for r in stats.idle_gap_histogram(gaps).collect()}
+    # a: 10 s, 10.000001 s and 7274.999999 s; NULL user: 11 s. All start in hour 0.
+    assert got == {
+        (0, 5.0, 10): (1, 1),
+        (0, 10.0, 30): (2, 1),
+        (0, 7200.0, None): (1, 1),
+    }

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators import enrich, events as ev, session_stats as stats, sessions as sess, store
+from eventide.operators import enrich, events as ev, lateness, session_stats as stats, sessions as sess, store
 from eventide.runtime import fresh_folder
 from eventide.sinks.writers import TIMESTAMP_FORMAT, csv_sink
 from eventide.sources import csv as csvsrc, landing, tables
@@ -78,6 +78,12 @@ def clock_skew_events(spark: SparkSession, folder: str) -> DataFrame:
     return ev.clock_skew_events(tables.user_events(spark, folder))
 
 
+def file_watermarks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file: its rows, greatest event time, the watermark the
+    streams process it under and the rows that watermark rejects."""
+    return lateness.file_watermarks(tables.user_events(spark, folder))
+
+
 def out_of_order_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Events older than a later event of the user already seen in an earlier file."""
     return ev.out_of_order_arrivals(tables.user_events(spark, folder))

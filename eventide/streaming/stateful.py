@@ -11,7 +11,7 @@ one micro-batch, in Arrow batches, and works on them with numpy.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,11 +27,45 @@ def _micros(series: pd.Series) -> np.ndarray:
     return s.astype("datetime64[us]").astype("int64").to_numpy()
 
 
-def _times(frames: list[pd.DataFrame], column: str) -> np.ndarray:
-    if not frames:
-        return np.empty(0, dtype="int64")
-    col = pd.concat([f[column] for f in frames], ignore_index=True).dropna()
-    return _micros(col)
+def _times_above(frame: pd.DataFrame, floor_us: int) -> np.ndarray:
+    """Microseconds of the frame's non-NULL event times above ``floor_us``."""
+    t = _micros(frame["event_time"].dropna())
+    return t[t > floor_us]
+
+
+# Rows of one key buffered before they are merged into its sessions.
+FOLD_ROWS = 1 << 16
+
+
+def _fold(
+    frames: Iterator[pd.DataFrame],
+    merged: tuple[np.ndarray, ...],
+    rows_of: Callable[[pd.DataFrame], tuple[np.ndarray, ...]],
+    merge: Callable[..., tuple[np.ndarray, ...]],
+) -> tuple[np.ndarray, ...]:
+    """Merge one key's rows into its sessions as the Arrow chunks arrive.
+
+    ``rows_of`` turns a chunk into parallel arrays (one entry per row) and
+    ``merge`` chains parallel arrays into sessions. Chaining by the gap gives
+    the same sessions however the rows are grouped first, so rows are
+    buffered and merged whenever the buffer holds as many rows as there are
+    sessions (at least ``FOLD_ROWS``): memory follows the sessions, not the
+    rows, and each row takes part in a logarithmic number of sorts."""
+    buffered: list[tuple[np.ndarray, ...]] = []
+    held = 0
+    for frame in frames:
+        if frame.empty:
+            continue
+        rows = rows_of(frame)
+        if len(rows[0]):
+            buffered.append(rows)
+            held += len(rows[0])
+        if held and held >= max(FOLD_ROWS, len(merged[0])):
+            merged = merge(*(np.concatenate([m, *(b[i] for b in buffered)]) for i, m in enumerate(merged)))
+            buffered, held = [], 0
+    if buffered:
+        merged = merge(*(np.concatenate([m, *(b[i] for b in buffered)]) for i, m in enumerate(merged)))
+    return merged
 
 
 def _to_timestamps(us: np.ndarray) -> pd.Series:
@@ -76,12 +110,12 @@ def gap_session_state(gap_us: int, key_names: list[str]):
         else:
             s = e = c = np.empty(0, dtype="int64")
         if not state.hasTimedOut:
-            t = _times(list(frames), "event_time")
-            t = t[t > wm_us]
-            s = np.concatenate([s, t])
-            e = np.concatenate([e, t])
-            c = np.concatenate([c, np.ones(len(t), dtype="int64")])
-        s, e, c = merge_intervals(s, e, c, gap_us)
+
+            def rows_of(frame: pd.DataFrame) -> tuple[np.ndarray, ...]:
+                t = _times_above(frame, wm_us)
+                return t, t, np.ones(len(t), dtype="int64")
+
+            s, e, c = _fold(frames, (s, e, c), rows_of, lambda *a: merge_intervals(*a, gap_us))
         closed = e + gap_us <= wm_us
         if (~closed).any():
             keep = ~closed
@@ -123,9 +157,17 @@ def timer_session_state(timeout_ms: int, key_names: list[str]):
             state.remove()
             yield emit(key, first, last, n)
             return
-        t = _times(list(frames), "event_time")
-        t = t[t > wm_ms * US_PER_MS]
-        if len(t) == 0:
+        lo = hi = None
+        n_new = 0
+        for frame in frames:
+            if frame.empty:
+                continue
+            t = _times_above(frame, wm_ms * US_PER_MS)
+            if len(t):
+                lo = int(t.min()) if lo is None else min(lo, int(t.min()))
+                hi = int(t.max()) if hi is None else max(hi, int(t.max()))
+                n_new += len(t)
+        if n_new == 0:
             if state.exists:
                 first, last, n, timer = state.get
                 if wm_ms > timer:
@@ -134,9 +176,9 @@ def timer_session_state(timeout_ms: int, key_names: list[str]):
             return
         if state.exists:
             first, last, n, _timer = state.get
-            first, last, n = min(first, int(t.min())), max(last, int(t.max())), n + len(t)
+            first, last, n = min(first, lo), max(last, hi), n + n_new
         else:
-            first, last, n = int(t.min()), int(t.max()), len(t)
+            first, last, n = lo, hi, n_new
         timer = wm_ms + timeout_ms
         state.update((first, last, n, timer))
         state.setTimeoutTimestamp(timer)
@@ -210,17 +252,14 @@ def session_fragment_state(gap_us: int, key_names: list[str]):
             f = np.asarray(files, dtype="int64")
         else:
             s = e = c = f = np.empty(0, dtype="int64")
-        parts = [frame for frame in frames if not frame.empty]
-        if parts:
-            rows = pd.concat(parts, ignore_index=True)
-            rows = rows[rows["event_time"].notna()]
+
+        def rows_of(frame: pd.DataFrame) -> tuple[np.ndarray, ...]:
+            rows = frame[frame["event_time"].notna()]
             t = _micros(rows["event_time"])
             fno = rows["file_no"].fillna(-1).astype("int64").to_numpy()
-            s = np.concatenate([s, t])
-            e = np.concatenate([e, t])
-            c = np.concatenate([c, np.ones(len(t), dtype="int64")])
-            f = np.concatenate([f, fno])
-        s, e, c, f = merge_fragments(s, e, c, f, gap_us)
+            return t, t, np.ones(len(t), dtype="int64"), fno
+
+        s, e, c, f = _fold(frames, (s, e, c, f), rows_of, lambda *a: merge_fragments(*a, gap_us))
         if len(s) == 0:
             return
         state.update((s.tolist(), e.tolist(), c.tolist(), f.tolist()))

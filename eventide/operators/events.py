@@ -83,6 +83,43 @@ def inter_session_gaps(
     )
 
 
+# Candidate inactivity gaps (seconds) the sensitivity report compares.
+CANDIDATE_GAPS_SECONDS = (1.0, 2.0, 5.0, 10.0, 30.0, 60.0, 300.0, 600.0, 1800.0, 3600.0)
+
+
+def gap_sensitivity(
+    events: DataFrame,
+    candidate_gaps: Sequence[float] = CANDIDATE_GAPS_SECONDS,
+    key: str = "user_id",
+    time: str = "event_time",
+) -> DataFrame:
+    """Per candidate gap: ``sessions``, the number of gap sessions it makes
+    over all timed rows, and ``events_per_session``.
+
+    A row starts a session under gap g exactly when it is its key's first row
+    or comes more than g after the key's previous row. So one pass of
+    previous-row times counts every candidate at once in a single aggregate,
+    combined map-side, instead of one sessionization per candidate."""
+    prev = with_previous_time(events, [key], time, EVENT_ORDER_TIEBREAK, name="_prev_time")
+    diff = F.unix_micros(F.col(time)) - F.unix_micros(F.col("_prev_time"))
+    gaps = [float(g) for g in candidate_gaps]
+    starts = [
+        F.count(F.when(F.col("_prev_time").isNull() | (diff > F.lit(int(round(g * MICROS_PER_SECOND)))), 1)).alias(
+            f"_s{i}"
+        )
+        for i, g in enumerate(gaps)
+    ]
+    totals = prev.agg(F.count(F.lit(1)).alias("_events"), *starts)
+    per_gap = F.explode(
+        F.array(*[F.struct(F.lit(g).alias("gap_seconds"), F.col(f"_s{i}").alias("sessions")) for i, g in enumerate(gaps)])
+    )
+    return totals.select("_events", per_gap.alias("_g")).select(
+        F.col("_g.gap_seconds").alias("gap_seconds"),
+        F.col("_g.sessions").alias("sessions"),
+        F.try_divide(F.col("_events").cast("double"), F.col("_g.sessions")).alias("events_per_session"),
+    )
+
+
 def dedupe_first_delivery(events: DataFrame, id_col: str = "event_id", order_col: str = "file_no") -> DataFrame:
     """One row per id: the copy with the smallest ``order_col``.
 

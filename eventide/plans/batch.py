@@ -172,6 +172,12 @@ def idle_gap_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return stats.idle_gap_histogram(inter_session_gaps(spark, folder), gap_seconds=GAP_SECONDS)
 
 
+def session_gap_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions and events per session for each candidate inactivity gap,
+    to choose the gap from the data."""
+    return ev.gap_sensitivity(tables.user_events(spark, folder))
+
+
 def concurrent_sessions_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC minute, the sessions active in it."""
     return stats.concurrent_sessions_per_minute(_sessions(spark, folder))

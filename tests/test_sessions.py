@@ -116,3 +116,29 @@ def test_idle_gap_histogram_classes(spark):
         (0, 10.0, 30): (2, 1),
         (0, 7200.0, None): (1, 1),
     }
+
+
+def test_gap_sensitivity_hand_worked(spark):
+    from eventide.operators import events as ev
+
+    # Made-up rows: a tie, a gap of exactly 5 s, a gap just over 5 s, a NULL
+    # time (left out) and a NULL user (a key of its own).
+    rows = [
+        (1, "a", 0.0, 0), (2, "a", 0.0, 1), (3, "a", 5.0, 0), (4, "a", 10.000001, 0),
+        (5, "a", None, 0), (6, None, 3.0, 0), (7, None, 64.0, 0),
+    ]
+    got = {r.gap_seconds: (r.sessions, r.events_per_session) for r in ev.gap_sensitivity(events(spark, rows), [1.0, 5.0, 60.0]).collect()}
+    # gaps of a: 0, 5, 5.000001; NULL user: 61. Six timed rows.
+    # 1 s: a 3 sessions, NULL user 2; 5 s: a 2, NULL user 2; 60 s: a 1, NULL user 2.
+    assert got == {1.0: (5, 1.2), 5.0: (4, 1.5), 60.0: (3, 2.0)}
+
+
+@pytest.mark.parametrize("seed", [3, 4])
+def test_gap_sensitivity_matches_sessionizing_each_gap(spark, seed):
+    from eventide.operators import events as ev
+
+    rows = _random_rows(seed)
+    gaps = [0.5, 2.0, 5.0, 60.0]
+    got = {r.gap_seconds: r.sessions for r in ev.gap_sensitivity(events(spark, rows), gaps).collect()}
+    want = {g: len(brute_sessions([(r[1], r[2]) for r in rows], gap_s=g)) for g in gaps}
+    assert got == want

@@ -84,6 +84,13 @@ def file_watermarks(spark: SparkSession, folder: str) -> DataFrame:
     return lateness.file_watermarks(tables.user_events(spark, folder))
 
 
+def late_rows_by_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file and candidate watermark delay (0 s to 1 h): the
+    watermark the file would be processed under and the rows it would reject,
+    to choose the delay from the data."""
+    return lateness.late_rows_by_delay(tables.user_events(spark, folder))
+
+
 def out_of_order_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Events older than a later event of the user already seen in an earlier file."""
     return ev.out_of_order_arrivals(tables.user_events(spark, folder))

@@ -36,3 +36,45 @@ def test_file_watermarks_by_hand(spark):
         4: (2, 2, at(29.5), ms(29.0), 1),
         6: (1, 1, at(28.999999), ms(29.0), 1),
     }
+
+
+def test_late_rows_by_delay_by_hand(spark):
+    rows = [
+        # file 1: first file, no watermark under any delay
+        (1, "a", 100.0, 1),
+        # file 2: prior max 100; delay 0 rejects 100.0 and 95, delay 5 rejects 95 only
+        (2, "a", 100.0, 2),
+        (3, "b", 95.0, 2),
+        (4, "b", None, 2),
+        (5, "c", 99.9, 2),
+        # file 3 (next block): prior max still 100; delay 10 rejects 90, not 90.5
+        (6, "c", 90.0, 3),
+        (7, "c", 90.5, 3),
+    ]
+    got = lateness.late_rows_by_delay(events(spark, rows), delays_seconds=(0.0, 5.0, 10.0), files_per_block=2)
+    table = {(r.file_no, r.delay_seconds): (r.watermark, r.late_rows) for r in got.collect()}
+    assert table == {
+        (1, 0.0): (None, 0),
+        (1, 5.0): (None, 0),
+        (1, 10.0): (None, 0),
+        (2, 0.0): (at(100.0), 3),
+        (2, 5.0): (at(95.0), 1),
+        (2, 10.0): (at(90.0), 0),
+        (3, 0.0): (at(100.0), 2),
+        (3, 5.0): (at(95.0), 2),
+        (3, 10.0): (at(90.0), 1),
+    }
+
+
+def test_late_rows_by_delay_agrees_with_file_watermarks(spark):
+    rows = [(i, "u%d" % (i % 3), float((i * 37) % 50), 1 + i // 4) for i in range(40)]
+    frame = events(spark, rows)
+    sweep = {
+        r.file_no: (r.watermark, r.late_rows)
+        for r in lateness.late_rows_by_delay(frame, delays_seconds=(2.0,), files_per_block=3).collect()
+    }
+    single = {
+        r.file_no: (r.watermark, r.late_rows)
+        for r in lateness.file_watermarks(frame, delay_seconds=2.0, files_per_block=3).collect()
+    }
+    assert sweep == single

@@ -9,7 +9,7 @@ beyond it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.sessions import DEFAULT_GAP_SECONDS, gap_sessions
@@ -112,6 +112,54 @@ def company_event_sessions(
     return sessions.select("user_id", key, "first_event_time", "last_event_time", "number_events")
 
 
+# Head-count bands, as (lower bound, label) from the largest down; a size
+# below the last bound falls in "under 100", a NULL size in "unknown".
+SIZE_BANDS = ((10000, "10000+"), (1000, "1000-9999"), (500, "500-999"), (100, "100-499"))
+SMALLEST_BAND = "under 100"
+UNKNOWN_BAND = "unknown"
+
+
+def size_band(size: Column) -> Column:
+    """The head-count band label of ``size``."""
+    band = F.when(size.isNull(), F.lit(UNKNOWN_BAND))
+    for floor, label in SIZE_BANDS:
+        band = band.when(size >= floor, F.lit(label))
+    return band.otherwise(F.lit(SMALLEST_BAND))
+
+
+def company_size_sessions(
+    events: DataFrame,
+    companies: DataFrame,
+    key: str = "company_id",
+    dim_key: str = "id",
+    gap_seconds: float = DEFAULT_GAP_SECONDS,
+    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Per company size band: ``sessions``, distinct ``users`` and ``events``
+    of the gap sessions per (user, known company).
+
+    A session counts in the band of each of its company's rows, once per
+    band, so an id listed twice with sizes in two bands counts in both.
+    The sessions are joined to the distinct (id, band) pairs, a dimension
+    broadcast under a checked row bound; the band totals are combined per
+    task before the shuffle, and distinct users are counted per (band, user)
+    first, so a band holding most sessions never lands in one task whole."""
+    sessions = company_event_sessions(events, companies, key, gap_seconds)
+    bands = _dimension(
+        companies.select(F.col(dim_key).alias("_id"), size_band(F.col("size")).alias("size_band")).distinct(),
+        broadcast_max_rows,
+    )
+    return (
+        sessions.join(bands, sessions[key] == bands["_id"])
+        .groupBy("size_band")
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.countDistinct("user_id").alias("users"),
+            F.sum("number_events").cast("bigint").alias("events"),
+        )
+    )
+
+
 def batch_top_n(
     joined: DataFrame, batch_col: str = "file_no", n: int = 20, order=None
 ) -> DataFrame:

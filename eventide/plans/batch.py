@@ -252,6 +252,13 @@ def company_event_sessions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def company_size_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Gap sessions per (user, known company), totalled per company size band."""
+    return enrich.company_size_sessions(
+        tables.company_events(spark, folder), tables.companies(spark, folder), gap_seconds=GAP_SECONDS
+    )
+
+
 # --- session store ----------------------------------------------------------
 
 

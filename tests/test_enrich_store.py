@@ -89,3 +89,34 @@ def test_merge_intervals_bridges():
     s, e, c = merge_intervals(np.array([0, 8_000_000, 4_000_000]), np.array([0, 8_000_000, 4_000_000]), np.ones(3, dtype="int64"), 5_000_000)
     assert (s.tolist(), e.tolist(), c.tolist()) == ([0], [8_000_000], [3])
     assert bag([]) == bag([])
+
+
+def test_company_size_sessions_by_hand(spark):
+    rows = [
+        # user a at company 1 (sizes 150 and 700): two sessions of 2 and 1 events
+        (1, "a", at(0), "1", 0),
+        (2, "a", at(4), "1", 0),
+        (3, "a", at(20), "1", 1),
+        # user b at company 1: one session
+        (4, "b", at(1), "1", 0),
+        # user b at company 2 (NULL size): one session of 2 events
+        (5, "b", at(2), "2", 0),
+        (6, "b", at(3), "2", 0),
+        # company 3 is listed twice with sizes in one band: counts once there
+        (7, "c", at(0), "3", 0),
+        # unknown company, NULL company and NULL time are no session
+        (8, "c", at(0), "9", 0),
+        (9, "c", at(0), None, 0),
+        (10, "c", None, "1", 0),
+    ]
+    ev = spark.createDataFrame(rows, CE)
+    dim = spark.createDataFrame(
+        [("1", 150), ("1", 700), ("2", None), ("3", 20000), ("3", 50000), ("4", 5)], "id STRING, size INT"
+    )
+    got = {r.size_band: (r.sessions, r.users, r.events) for r in enrich.company_size_sessions(ev, dim).collect()}
+    assert got == {
+        "100-499": (3, 2, 4),
+        "500-999": (3, 2, 4),
+        "unknown": (1, 1, 2),
+        "10000+": (1, 1, 1),
+    }

@@ -158,3 +158,40 @@ def late_rows_by_delay(
         marks.join(late, file_col, "left")
         .select(file_col, F.inline(per_delay))
     )
+
+
+def late_rows_by_user(
+    events: DataFrame,
+    delay_seconds: float = DEFAULT_DELAY_SECONDS,
+    file_col: str = "file_no",
+    time: str = "event_time",
+    user_col: str = "user_id",
+    files_per_block: int = FILES_PER_BLOCK,
+    broadcast_max_files: int = BROADCAST_MAX_FILES,
+) -> DataFrame:
+    """Per user with timed rows: ``timed_rows``, ``late_rows``, the rows at
+    or below the watermark of the file they arrived in, and ``late_files``,
+    the files holding at least one of them; a NULL user is one user.
+
+    Counts combine per task before the shuffle on the user, and the late
+    files are made distinct per (user, file) first, so the hot user's rows
+    never reach one task whole."""
+    delay_ms = int(round(delay_seconds * 1000))
+    marks = _bounded_broadcast(
+        _per_file_marks(events, file_col, time, files_per_block).select(
+            file_col, _watermark("_prior", delay_ms).alias("watermark")
+        ),
+        broadcast_max_files,
+    )
+    is_late = F.col(time) <= F.col("watermark")
+    return (
+        events.where(F.col(time).isNotNull())
+        .select(user_col, file_col, time)
+        .join(marks, file_col)
+        .groupBy(user_col)
+        .agg(
+            F.count(F.lit(1)).alias("timed_rows"),
+            F.count(F.when(is_late, F.lit(1))).alias("late_rows"),
+            F.countDistinct(F.when(is_late, F.col(file_col))).alias("late_files"),
+        )
+    )

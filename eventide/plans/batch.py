@@ -91,6 +91,12 @@ def late_rows_by_delay(spark: SparkSession, folder: str) -> DataFrame:
     return lateness.late_rows_by_delay(tables.user_events(spark, folder))
 
 
+def late_rows_by_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user: timed rows, the rows the per-file watermark rejects and the
+    files they came in, to find the producers that send late data."""
+    return lateness.late_rows_by_user(tables.user_events(spark, folder))
+
+
 def out_of_order_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Events older than a later event of the user already seen in an earlier file."""
     return ev.out_of_order_arrivals(tables.user_events(spark, folder))

@@ -78,3 +78,22 @@ def test_late_rows_by_delay_agrees_with_file_watermarks(spark):
         for r in lateness.file_watermarks(frame, delay_seconds=2.0, files_per_block=3).collect()
     }
     assert sweep == single
+
+
+def test_late_rows_by_user_by_hand(spark):
+    rows = [
+        # file 1 sets the watermark for file 2 at 99 s
+        (1, "a", 100.0, 1),
+        (2, None, 50.0, 1),
+        # file 2: a is late once (98.5), b on time, the NULL user late once
+        (3, "a", 98.5, 2),
+        (4, "a", 120.0, 2),
+        (5, "b", 99.5, 2),
+        (6, None, 10.0, 2),
+        (7, "b", None, 2),
+        # file 3 (watermark 119 s): a is late again, in a second file
+        (8, "a", 119.0, 3),
+        (9, "a", 118.0, 3),
+    ]
+    got = {r.user_id: (r.timed_rows, r.late_rows, r.late_files) for r in lateness.late_rows_by_user(events(spark, rows), files_per_block=2).collect()}
+    assert got == {"a": (5, 3, 2), "b": (1, 0, 0), None: (2, 1, 1)}

@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The accepted layout: date, 'T' or space, time, optional 1-6 digit fraction, optional offset.
-TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(?:\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?$"
+TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(?:\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?\z"
 
 # Canonical layout handed to the strict formatter.
 CANONICAL_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"

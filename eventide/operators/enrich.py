@@ -94,7 +94,7 @@ def company_activity(events: DataFrame, companies: DataFrame, key: str = "compan
     )
 
 
-def approx_company_reach(events: DataFrame, companies: DataFrame, key: str = "company_id", rsd: float = 0.01) -> DataFrame:
+def approx_company_reach(events: DataFrame, companies: DataFrame, key: str = "company_id", rsd: float = 0.03) -> DataFrame:
     """Per known company: HyperLogLog++ estimate of distinct users."""
     return (
         matching_events(events, companies, key)

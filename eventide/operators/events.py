@@ -196,7 +196,7 @@ def approx_arrival_delay_quantiles(
     quantiles: Sequence[float] = (0.5, 0.9, 0.99, 0.999),
     time: str = "event_time",
     arrived: str = "arrived_at",
-    accuracy: int = 100_000,
+    accuracy: int = 5_000,
 ) -> DataFrame:
     """Approximate quantiles of ``arrived - time`` in seconds, one row per q.
 

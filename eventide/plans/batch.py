@@ -279,13 +279,13 @@ def session_store_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def session_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The store after merging the event history into it, rewritten keyed by
-    user and first time."""
+    """The store after merging the event history into it, rewritten in ranges of
+    user and first time, so that a busy user's sessions spread over files."""
     merged = store.upsert_store(
         tables.session_store(spark, folder), tables.user_events(spark, folder), gap_seconds=GAP_SECONDS
     )
     target = fresh_folder(spark, "session_store")
-    merged.repartition("user_id").sortWithinPartitions("user_id", "first_event_time").write.mode(
+    merged.repartitionByRange("user_id", "first_event_time").sortWithinPartitions("user_id", "first_event_time").write.mode(
         "overwrite"
     ).parquet(target)
     return spark.read.parquet(target)

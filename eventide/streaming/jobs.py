@@ -13,7 +13,6 @@ time, state partitions, no-data batches) do not leak into the caller's.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +31,6 @@ from eventide.streaming.stateful import (
     timer_session_state,
 )
 
-log = logging.getLogger(__name__)
-
 GAP_SECONDS = 5.0
 WATERMARK_DELAY = "1 second"
 
@@ -345,6 +342,7 @@ def run_backfill_sessions(
     checkpoint: str,
     gap_seconds: float = GAP_SECONDS,
     clock: str = "arrived_at",
+    partitions: int | None = None,
     file_format: str = "parquet",
 ) -> StreamingQuery:
     """Sessionize each landed file on its own and land at once the sessions
@@ -353,7 +351,7 @@ def run_backfill_sessions(
     No state links batches, so a session spanning two files comes out in
     pieces, and nothing is dropped as late."""
     gap_us = int(round(gap_seconds * MICROS_PER_SECOND))
-    s = stream_session(spark)
+    s = stream_session(spark, partitions)
     events = paced_file_stream(s, source, USER_EVENT_FILE_SCHEMA, file_format)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -367,12 +365,11 @@ def run_backfill_sessions(
     return run_until_caught_up(writer.start())
 
 
-def log_top_rows(batch: DataFrame, batch_id: int, n: int = 20) -> None:
-    """Show a micro-batch as the enrichment job displays it: ordered by
-    user id, first ``n`` rows, written to the log."""
-    rows = batch.orderBy(F.col("user_id").asc_nulls_first()).take(n)
-    if log.isEnabledFor(logging.INFO):
-        log.info("batch %d, first %d rows by user_id:\n%s", batch_id, n, "\n".join(str(r) for r in rows))
+def show_top_rows(batch: DataFrame, batch_id: int, n: int = 20) -> None:
+    """Print a micro-batch as the enrichment job displays it: ordered by user
+    id, first ``n`` rows."""
+    print(f"batch {batch_id}, first {n} rows by user_id:")
+    batch.orderBy(F.col("user_id").asc_nulls_first()).show(n, truncate=False)
 
 
 def run_company_join(
@@ -381,14 +378,15 @@ def run_company_join(
     companies_csv: str,
     output: str,
     checkpoint: str,
-    display: Callable[[DataFrame, int], None] | None = log_top_rows,
+    display: Callable[[DataFrame, int], None] | None = show_top_rows,
     file_format: str = "parquet",
 ) -> StreamingQuery:
     """Enrich company events, one landed file per micro-batch, with the
     static company table read from headered CSV (``id STRING, size INT``)."""
     s = stream_session(spark)
     events = paced_file_stream(s, source, COMPANY_EVENT_FILE_SCHEMA, file_format)
-    companies = csvsrc.csv_static_scan(s, companies_csv, csvsrc.COMPANY_SCHEMA)
+    # Kept while the job runs, so that no micro-batch reads the table again.
+    companies = csvsrc.csv_static_scan(s, companies_csv, csvsrc.COMPANY_SCHEMA).persist()
     joined = enrich.stream_static_join(events, companies).select(*JOIN_COLUMNS)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -399,13 +397,18 @@ def run_company_join(
         batch.unpersist()
 
     writer = joined.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    return run_until_caught_up(writer.start())
+    try:
+        return run_until_caught_up(writer.start())
+    finally:
+        companies.unpersist()
 
 
-def run_running_state(spark: SparkSession, source: str, output: str, checkpoint: str, file_format: str = "parquet") -> StreamingQuery:
+def run_running_state(
+    spark: SparkSession, source: str, output: str, checkpoint: str, state_partitions: int | None = None, file_format: str = "parquet"
+) -> StreamingQuery:
     """Fold each batch into per-user (first, last, count) state and land the
     rows updated by each batch."""
-    s = stream_session(spark)
+    s = stream_session(spark, state_partitions)
     events = paced_file_stream(s, source, USER_EVENT_FILE_SCHEMA, file_format)
     state = (
         events.where(F.col("event_time").isNotNull())
@@ -418,9 +421,7 @@ def run_running_state(spark: SparkSession, source: str, output: str, checkpoint:
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")).write.mode("overwrite").parquet(
-            batch_folder(output, batch_id)
-        )
+        batch.write.mode("overwrite").parquet(batch_folder(output, batch_id))
 
     writer = state.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(
         availableNow=True
@@ -436,27 +437,35 @@ def final_state(updates: DataFrame) -> DataFrame:
     return latest.select("user_id", "_s.first_event_time", "_s.last_event_time", "_s.number_events")
 
 
-def run_row_counts(spark: SparkSession, source: str, output: str, checkpoint: str, file_format: str = "parquet") -> StreamingQuery:
-    """Land, per micro-batch, the rows it handed to the callback per file."""
-    s = stream_session(spark)
+def run_row_counts(
+    spark: SparkSession, source: str, output: str, checkpoint: str, state_partitions: int | None = None, file_format: str = "parquet"
+) -> StreamingQuery:
+    """Land, per micro-batch, the rows it handed to the callback per file; the
+    batch id is in the folder names, see ``landed_row_counts``."""
+    s = stream_session(spark, state_partitions)
     events = paced_file_stream(s, source, USER_EVENT_FILE_SCHEMA, file_format)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy("file_no").agg(F.count(F.lit(1)).alias("rows"))
-        counts.select("file_no", F.lit(int(batch_id)).cast("bigint").alias("batch_id"), "rows").write.mode(
-            "overwrite"
-        ).parquet(batch_folder(output, batch_id))
+        counts.write.mode("overwrite").parquet(batch_folder(output, batch_id))
 
     writer = events.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True)
     return run_until_caught_up(writer.start())
 
 
-def run_dedupe(spark: SparkSession, source: str, output: str, checkpoint: str, file_format: str = "parquet") -> StreamingQuery:
+def landed_row_counts(spark: SparkSession, output: str) -> DataFrame:
+    """``(file_no, batch_id, rows)`` as ``run_row_counts`` landed them."""
+    return spark.read.parquet(output).select("file_no", F.col("batch_id").cast("bigint").alias("batch_id"), "rows")
+
+
+def run_dedupe(
+    spark: SparkSession, source: str, output: str, checkpoint: str, state_partitions: int | None = None, file_format: str = "parquet"
+) -> StreamingQuery:
     """Pass each event id the first time it is seen. Seen ids stay in the
     checkpointed state for as long as the job runs, so a repeat is caught
     however late it arrives; they live in RocksDB, as they grow with the
     input."""
-    s = stream_session(spark, large_state=True)
+    s = stream_session(spark, state_partitions, large_state=True)
     events = paced_file_stream(s, source, USER_EVENT_FILE_SCHEMA, file_format)
     writer = (
         events.dropDuplicates(["event_id"])

@@ -3,7 +3,7 @@ import random
 
 from eventide.operators import enrich, store
 from eventide.streaming.stateful import merge_intervals
-from helpers import at, bag
+from helpers import EVENT_SCHEMA, at, bag
 
 import numpy as np
 
@@ -120,3 +120,18 @@ def test_company_size_sessions_by_hand(spark):
         "unknown": (1, 1, 2),
         "10000+": (1, 1, 1),
     }
+
+
+def test_upserted_store_spreads_a_busy_user_over_files(spark, scratch):
+    from eventide.plans import batch
+
+    times = [(k, "0", at(10 * k), 0, at(9000)) for k in range(600)]
+    spark.createDataFrame(times, EVENT_SCHEMA).write.parquet(scratch + "/user_events.parquet")
+    store_schema = "batch_id BIGINT, user_id STRING, first_event_time TIMESTAMP, last_event_time TIMESTAMP, number_events INT, written_at TIMESTAMP"
+    spark.createDataFrame([], store_schema).write.parquet(scratch + "/session_store.parquet")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        stored = batch.session_store_upsert(spark, scratch)
+        assert stored.count() == 600 and len(stored.inputFiles()) > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

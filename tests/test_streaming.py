@@ -140,3 +140,60 @@ def test_incremental_sessions_resume_at_next_file(spark, scratch):
     jobs.run_incremental_sessions(spark, src, scratch + "/ck", state_partitions=2)
     got = bag(jobs.incremental_session_table(spark, scratch + "/ck").collect())
     assert got == _brute_with_files(INCREMENTAL_FILES)
+
+
+# Made-up files: (event id, user, seconds), all landed one hour after the base time.
+BACKFILL_FILES = [
+    [(1, "a", 0.0), (2, "a", 5.0), (3, "a", 10.5), (4, "b", 3594.9), (5, "b", 3595.1), (6, "c", None)],
+    [(7, "a", 1.0), (8, None, 2.0), (9, "b", 3595.0), (10, "a", 15.0)],
+    [(11, "a", 12.0)],
+]
+# By hand: b's session of file 0 ends 4.9 s before the file landed and is still open; a's pieces aren't joined across files.
+BACKFILL_SESSIONS = [
+    (0, "a", at(0), at(5), 2), (0, "a", at(10.5), at(10.5), 1),
+    (1, "a", at(1), at(1), 1), (1, "a", at(15), at(15), 1), (1, None, at(2), at(2), 1), (1, "b", at(3595), at(3595), 1),
+    (2, "a", at(12), at(12), 1),
+]
+
+
+def test_backfill_sessions_resume_at_next_file(spark, scratch):
+    columns = ["file_no", "user_id", "first_event_time", "last_event_time", "number_events"]
+    src = land(spark, scratch + "/in", BACKFILL_FILES[:1])
+    jobs.run_backfill_sessions(spark, src, scratch + "/out", scratch + "/ck", partitions=1)
+    assert bag(spark.read.parquet(scratch + "/out").select(*columns).collect()) == bag(BACKFILL_SESSIONS[:2])
+    land(spark, scratch + "/in", BACKFILL_FILES[1:], start=1)
+    jobs.run_backfill_sessions(spark, src, scratch + "/out", scratch + "/ck", partitions=1)
+    assert bag(spark.read.parquet(scratch + "/out").select(*columns).collect()) == bag(BACKFILL_SESSIONS)
+
+
+def test_company_join_shows_and_keeps_every_batch(spark, scratch):
+    with open(scratch + "/companies.csv", "w") as file:
+        file.write("id,size\n0,10\n0,20\n7,\n")
+    schema = "event_id BIGINT, user_id STRING, event_time TIMESTAMP, company_id STRING, file_no INT"
+    files = [[(1, "b", at(1), "0", 0), (2, "a", at(2), "07", 0)], [(3, None, None, "7", 1), (4, "c", at(3), None, 1)]]
+    shown = []
+
+    def run():
+        jobs.run_company_join(spark, scratch + "/in", scratch + "/companies.csv", scratch + "/out", scratch + "/ck",
+                              display=lambda batch, k: shown.append((k, batch.count())))
+
+    for k, rows in enumerate(files):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(scratch + "/in")
+        run()
+    got = spark.read.parquet(scratch + "/out").select("event_id", "id", "size").collect()
+    assert bag(got) == bag([(1, "0", 10), (1, "0", 20), (3, "7", None)])
+    assert shown == [(0, 2), (1, 1)]
+
+
+def test_row_counts_have_long_batch_ids(spark, scratch):
+    src = land(spark, scratch + "/in", BACKFILL_FILES[:2])
+    jobs.run_row_counts(spark, src, scratch + "/out", scratch + "/ck", state_partitions=1)
+    counts = jobs.landed_row_counts(spark, scratch + "/out")
+    assert dict(counts.dtypes)["batch_id"] == "bigint"
+    assert bag(counts.collect()) == bag([(0, 0, 6), (1, 1, 4)])
+
+
+def test_top_rows_are_printed(spark, capsys):
+    jobs.show_top_rows(spark.createDataFrame([("b",), ("a",)], "user_id string"), 3, n=1)
+    out = capsys.readouterr().out
+    assert "batch 3" in out and "|a" in out and "|b" not in out

@@ -17,6 +17,8 @@ CASES = [
     ("n/a", None),
     ("NULL", None),
     ("yesterday", None),
+    ("2025-03-03 04:05:06+00:00\r", None),
+    ("2025-03-03 04:05:06\n", None),
     ("", None),
     ("2025-03-03 24:00:00", None),
     ("2025-03-03 04:05:06.1234567", None),

@@ -173,3 +173,29 @@ def batch_top_n(
     return joined.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n).withColumn(
         "rank", F.col("rank").cast("int")
     )
+
+
+def last_known_company(
+    sessions: DataFrame, events: DataFrame, companies: DataFrame, bucket_seconds: int = 21_600
+) -> DataFrame:
+    """Sessions with the known company their user was last seen at when they
+    began, when that was, and the company's size.
+
+    The latest event is found within (user, time bucket) first. Earlier buckets
+    add one row each, so no task gets all rows of a busy user."""
+    sizes = companies.where("id IS NOT NULL").groupBy(F.col("id").alias("company_id")).agg(F.min("size").alias("size"))
+    seen = matching_events(events, companies).where("user_id IS NOT NULL AND event_time IS NOT NULL")
+    latest = F.struct(F.col("event_time").alias("at"), "event_id", "company_id")
+    rows = sessions.select("user_id", F.unix_micros("first_event_time").alias("_us"), F.struct(*sessions.columns).alias("_session")).unionByName(
+        seen.select("user_id", F.unix_micros("event_time").alias("_us"), latest.alias("_seen")), allowMissingColumns=True
+    )
+    rows = rows.withColumn("_bucket", F.floor(F.col("_us") / (bucket_seconds * 1_000_000)))
+    upto = Window.partitionBy("user_id", "_bucket").orderBy("_us").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy("user_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = rows.groupBy("user_id", "_bucket").agg(F.max("_seen").alias("_top"))
+    carried = buckets.select(F.col("user_id").alias("_user"), F.col("_bucket").alias("_b"), F.max("_top").over(before).alias("_earlier"))
+    found = rows.withColumn("_own", F.max("_seen").over(upto)).where("_session IS NOT NULL")
+    found = found.join(carried, (F.col("user_id") == F.col("_user")) & (F.col("_bucket") == F.col("_b")), "left")
+    last = F.coalesce("_own", "_earlier")
+    named = found.select("_session.*", last["company_id"].alias("company_id"), last["at"].alias("company_seen_at"))
+    return named.join(sizes, "company_id", "left").select(*sessions.columns, "company_id", "company_seen_at", "size")

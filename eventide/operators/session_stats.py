@@ -185,3 +185,20 @@ def idle_gap_histogram(
         .groupBy("hour_of_day", "gap_from_seconds", "gap_to_seconds")
         .agg(F.count(F.lit(1)).alias("gaps"), F.countDistinct(key).alias("users"))
     )
+
+
+def weekly_retention(events: DataFrame, key: str = "user_id", time: str = "event_time") -> DataFrame:
+    """Of the keys first seen in each week (from Monday, UTC), how many are
+    active in each later one. Rows without a key or a time don't count."""
+    day = F.floor(F.unix_micros(time) / 86_400_000_000).cast("int")
+    known = events.where(F.col(key).isNotNull() & F.col(time).isNotNull())
+    weeks = known.select(F.col(key).alias("_k"), (day - F.pmod(day + 3, F.lit(7))).alias("_week")).distinct()
+    active = weeks.withColumn("_cohort", F.min("_week").over(Window.partitionBy("_k"))).groupBy("_cohort", "_week").agg(F.count("*").alias("active_users"))
+    cohorts = active.where("_week = _cohort").select(F.col("_cohort"), F.col("active_users").alias("cohort_users"))
+    return active.join(cohorts, "_cohort").select(
+        F.date_from_unix_date("_cohort").alias("cohort_week"),
+        ((F.col("_week") - F.col("_cohort")) / 7).cast("int").alias("week_number"),
+        "cohort_users",
+        "active_users",
+        (F.col("active_users") / F.col("cohort_users")).alias("retention"),
+    )

@@ -377,3 +377,18 @@ def sessions_csv_export(spark: SparkSession, folder: str) -> DataFrame:
         .csv(target)
     )
     return back
+
+
+# --- users over time --------------------------------------------------------
+
+
+def weekly_user_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Users of each weekly cohort who come back in each later week."""
+    return stats.weekly_retention(tables.user_events(spark, folder))
+
+
+def sessions_with_last_company(spark: SparkSession, folder: str) -> DataFrame:
+    """Every gap session with the known company its user was last seen at."""
+    return enrich.last_known_company(
+        _sessions(spark, folder), tables.company_events(spark, folder), tables.companies(spark, folder)
+    )

@@ -7,8 +7,11 @@ The join never compares all pairs:
 2. Shingles that many classes hold are counted over all texts and come last in
    the first token order, so that passages found everywhere lead nowhere.
 3. A class is posted under its first ``n - ceil(n * percent / 100) + 1``
-   tokens of that order. Linked classes must meet under one of them.
-4. Classes that meet are first compared with one class per token only. What
+   tokens of that order. Linked classes must meet under one of them, and the
+   first token they share must leave enough tokens behind it in both.
+4. Classes that meet are first compared with two hubs per token only: the one
+   with the smallest id, and the one that holds the fewest tokens of its own,
+   which in a group of copies is the text they were made from. What
    links there is merged into components, and just the pairs that still lie
    in different components are compared afterwards. A large group of near
    copies thus costs rows in proportion to its members.
@@ -24,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components
@@ -42,6 +45,7 @@ MAX_BROADCAST_ROWS = 1_000_000
 # Comparisons with one class that a single task makes.
 PARTNERS_PER_TASK = 512
 FURTHER_ORDERS = (11, 12)
+MEETING = ", ".join(f"{c} long" for c in "token class_id n left least least_n least_left central central_n central_left".split())
 
 
 def _stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -59,6 +63,12 @@ def prefix_length(n: int, percent: int) -> int:
     return n - (n * percent + 99) // 100 + 1
 
 
+def _may_link(n: str, left: str, other_n: str, other_left: str, percent: int) -> Column:
+    """Whether two sets of ``n`` and ``other_n`` tokens can reach the similarity,
+    if the first token they share has ``left`` and ``other_left`` tokens from it on."""
+    return F.least(left, other_left) * (100 + percent) >= (F.col(n) + F.col(other_n)) * percent
+
+
 def _summaries(docs: DataFrame, width: int) -> DataFrame:
     """``(id, row_hash, class_id, n)`` of every row."""
 
@@ -130,7 +140,7 @@ def _common_tokens(docs: DataFrame, width: int, bits: int) -> tuple[np.ndarray,
 
 
 def _first_tokens(tokens: np.ndarray, size: int, common: np.ndarray, level: np.ndarray, bits: int) -> np.ndarray:
-    """The first tokens of the order that puts common ones last."""
+    """The first tokens, in order, of the order that puts common ones last."""
     spread = mix(tokens, 10)
     if len(common):
         short = tokens >> np.uint64(32 - bits)
@@ -138,20 +148,23 @@ def _first_tokens(tokens: np.ndarray, size: int, common: np.ndarray, level: np.n
         hit = common[at] == short
         if hit.any():
             return spread[np.lexsort((spread, np.where(hit, level[at], 0)))[:size]]
-    return np.partition(spread, size - 1)[:size]
+    return np.sort(np.partition(spread, size - 1)[:size])
 
 
 def _meetings(docs: DataFrame, width: int, percent: int, bits: int, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """``(token, class_id, n, least, least_n)``: the classes posted under each token that has two or more."""
+    """The classes posted under each token that has two or more, and the token's
+    hubs ``least`` and ``central``. ``left`` counts a class's tokens from this one on."""
     told = docs.sparkSession.sparkContext.broadcast(common)
+    kind = np.dtype([("token", "u8"), ("class", "i8"), ("n", "u4"), ("left", "u4")])
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush(pending: list[tuple[np.ndarray, int, int]]) -> pa.RecordBatch:
             sizes = [len(x) for x, _, _ in pending]
-            row = np.empty(sum(sizes), dtype=[("token", "u8"), ("class", "i8"), ("n", "u4")])
+            row = np.empty(sum(sizes), dtype=kind)
             row["token"] = np.concatenate([x for x, _, _ in pending])
             row["class"] = np.repeat(np.array([c for _, c, _ in pending], np.int64), sizes)
             row["n"] = np.repeat(np.array([n for _, _, n in pending], np.uint32), sizes)
+            row["left"] = row["n"] - np.concatenate([np.arange(k, dtype=np.uint32) for k in sizes])
             row = row[np.argsort(row["token"])]
             parts = [(k, row[at].tobytes()) for k, at in _dealt(row["token"], bits)]
             return pa.RecordBatch.from_arrays([pa.array([k for k, _ in parts], pa.int32()), pa.array([x for _, x in parts], pa.binary())], names=["bucket", "rows"])
@@ -168,7 +181,6 @@ def _meetings(docs: DataFrame, width: int, percent: int, bits: int, common: tupl
             yield flush(pending)
 
     def meet(table: pa.Table) -> pa.Table:
-        kind = np.dtype([("token", "u8"), ("class", "i8"), ("n", "u4")])
         rows = np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table["rows"]])
         token = np.sort(rows["token"])
         rows = rows[np.isin(rows["token"], token[1:][token[1:] == token[:-1]])]
@@ -180,13 +192,15 @@ def _meetings(docs: DataFrame, width: int, percent: int, bits: int, common: tupl
         sizes = np.diff(np.append(starts, len(rows)))
         first = np.repeat(starts, sizes)
         many = np.repeat(sizes, sizes) > 1
+        central = np.repeat(np.lexsort((rows["n"] - rows["left"], rows["token"]))[starts], sizes)
+        hubs = {f"{hub}{name}": rows[column][at][many].astype(np.int64) for hub, at in (("least", first), ("central", central)) for name, column in (("", "class"), ("_n", "n"), ("_left", "left"))}
         return pa.table({
             "token": rows["token"][many].view(np.int64), "class_id": rows["class"][many], "n": rows["n"][many].astype(np.int64),
-            "least": rows["class"][first][many], "least_n": rows["n"][first][many].astype(np.int64),
+            "left": rows["left"][many].astype(np.int64), **hubs,
         })
 
     posted = docs.select("text").mapInArrow(post, "bucket int, rows binary")
-    return _stored(posted.groupBy("bucket").applyInArrow(meet, "token long, class_id long, n long, least long, least_n long"), "meetings")
+    return _stored(posted.groupBy("bucket").applyInArrow(meet, MEETING), "meetings")
 
 
 def _verified(docs: DataFrame, members: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -241,10 +255,10 @@ def _across(meetings: DataFrame, components: DataFrame, percent: int) -> DataFra
     by_part = held.groupBy("token", "component").agg(F.count("*").alias("rows"))
     main = by_part.groupBy("token").agg(F.max_by("component", F.struct("rows", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1").drop("parts")
     held = _stored(held.join(main, "token"), "open-meetings")
-    few = held.where("component <> main").select("token", F.col("class_id").alias("b"), F.col("n").alias("b_n"), F.col("component").alias("b_component"))
-    near = (F.greatest("n", "b_n") * percent <= F.least("n", "b_n") * 100) & (F.col("component") != F.col("b_component"))
+    few = held.where("component <> main").select("token", F.col("class_id").alias("b"), F.col("n").alias("b_n"), F.col("left").alias("b_left"), F.col("component").alias("b_component"))
+    near = _may_link("n", "left", "b_n", "b_left", percent) & (F.col("component") != F.col("b_component"))
     once = (F.col("component") == F.col("main")) | (F.col("class_id") > F.col("b"))
-    untried = (F.col("class_id") != F.col("least")) & (F.col("b") != F.col("least"))
+    untried = ~F.col("class_id").isin(F.col("least"), F.col("central")) & ~F.col("b").isin(F.col("least"), F.col("central"))
     return held.join(few, "token").where(near & once & untried).select(F.col("class_id").alias("a"), "b").distinct()
 
 
@@ -260,8 +274,8 @@ def near_duplicate_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     total = rows.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     bits = max(6, (total // TOKENS_AT_ONCE).bit_length())
     meetings = _meetings(docs, width, percent, bits, _common_tokens(docs, width, bits))
-    near = F.greatest("n", "least_n") * percent <= F.least("n", "least_n") * 100
-    stars = meetings.where((F.col("class_id") != F.col("least")) & near).select(F.col("class_id").alias("a"), F.col("least").alias("b")).distinct()
+    hubs = [meetings.where((F.col("class_id") != F.col(hub)) & _may_link("n", "left", f"{hub}_n", f"{hub}_left", percent)).select(F.col("class_id").alias("a"), F.col(hub).alias("b")) for hub in ("least", "central")]
+    stars = hubs[0].unionByName(hubs[1]).distinct()
     links = _stored(_verified(docs, members, stars, width, percent), "links")
     components = connected_components(links)
     rest = _stored(_across(meetings, components, percent), "pairs")

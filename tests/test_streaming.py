@@ -197,3 +197,13 @@ def test_top_rows_are_printed(spark, capsys):
     jobs.show_top_rows(spark.createDataFrame([("b",), ("a",)], "user_id string"), 3, n=1)
     out = capsys.readouterr().out
     assert "batch 3" in out and "|a" in out and "|b" not in out
+
+
+def test_csv_files_are_taken_once(spark, scratch):
+    os.makedirs(scratch + "/in")
+    # Made-up files; the second lands between the two runs.
+    for name, user in (("a", "1"), ("b", "2")):
+        with open(f"{scratch}/in/{name}.csv", "w") as file:
+            file.write(f"user_id,event_time\n{user},2025-03-03T00:00:05+00:00\n")
+        jobs.run_csv_ingest(spark, scratch + "/in", "user_events", scratch + "/out", scratch + "/ck")
+    assert bag(spark.read.parquet(scratch + "/out").collect()) == bag([("1", at(5)), ("2", at(5))])

@@ -1,5 +1,7 @@
 """Source mixing, vector search and token files."""
 
+import io
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -83,3 +85,20 @@ def test_token_counts_across_blocks(spark, scratch, block_bytes):
     rows = document_token_counts(spark, scratch, 0, block_bytes=block_bytes).orderBy("document").collect()
     firsts = np.cumsum([0, *(len(d) + 1 for d in documents)]).tolist()
     assert [(r.document, r.first_token, r.n_tokens, r.closed) for r in rows] == [(k, firsts[k], len(d), True) for k, d in enumerate(documents)] + [(7, firsts[7], 2, False)]
+
+
+def test_token_counts_of_a_file_above_2_gb(spark, scratch):
+    tokens = 2**30 + 5
+    with open(f"{scratch}/a b%20.bin", "wb") as file:  # sparse: holds zeros up to its last tokens
+        file.truncate(2 * tokens)
+        file.seek(2 * tokens - 8)
+        file.write(np.array([3, 7, 3, 7], "<u2").tobytes())
+    rows = document_token_counts(spark, scratch, 3, block_bytes=1 << 24).orderBy("document").collect()
+    assert [(r.first_token, r.n_tokens, r.closed) for r in rows] == [(0, tokens - 4, True), (tokens - 3, 1, True), (tokens - 1, 1, False)]
+
+
+def test_token_counts_by_a_given_opener(spark, scratch):
+    with open(f"{scratch}/a.bin", "wb") as file:
+        file.write(bytes(10))
+    rows = document_token_counts(spark, scratch, 1, open_file=lambda path: io.BytesIO(b"\5\0\1\0\6\0")).orderBy("document").collect()
+    assert [(r.n_tokens, r.closed) for r in rows] == [(1, True), (1, False)]

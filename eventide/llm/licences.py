@@ -51,7 +51,14 @@ class Notice:
                 joined[-1][1] = max(joined[-1][1], b)
             else:
                 joined.append([a, b])
-        return [(m.start(), m.end(), sum(m.fuzzy_counts)) for a, b in joined for m in self.pattern.finditer(text, a, min(b, len(text)))]
+        # The best match of a window comes first, then those before and after it.
+        found = []
+        while joined:
+            a, b = joined.pop()
+            if min(b, len(text)) - a >= len(self.text) - self.errors and (m := self.pattern.search(text, a, min(b, len(text)))):
+                found.append((m.start(), m.end(), sum(m.fuzzy_counts)))
+                joined += [[a, m.start()], [m.end(), b]]
+        return sorted(found)
 
 
 NOTICES = [

@@ -10,7 +10,7 @@ import sentencepiece
 from eventide.llm.chats import format_conversations, guard, read_conversations, unguard
 from eventide.llm.fingerprints import changed_paragraphs, fingerprint_likeness, merkle_fingerprint
 from eventide.llm.grading import grade_texts, keep_top_grade, train_grade_model
-from eventide.llm.licences import scan_licences
+from eventide.llm.licences import Notice, scan_licences
 from eventide.llm.pieces import PieceCodec, piece_functions
 from eventide.llm.templates import TemplateError, compile_template
 from eventide.llm.urls import UrlRule, judge_urls
@@ -107,6 +107,13 @@ def test_licences_match_plain_search(spark):
     assert found[texts.index("Licensed under CC BY-NC 4.0.")].labels == "cc"
 
 
+def test_neighbouring_notices_are_all_found():
+    notice = Notice("gpl", "gnu general public license", 3)
+    # Made-up misspellings.
+    assert notice.spans("gnu general public licence, gnu general public license") == [(0, 26, 1), (28, 54, 0)]
+    assert notice.spans("gnu genral public licence gnu general public license gnu general publik license") == [(0, 25, 2), (26, 52, 0), (53, 79, 1)]
+
+
 def test_pieces_match_the_library(piece_file):
     with open(piece_file, "rb") as file:
         codec = PieceCodec(file.read())

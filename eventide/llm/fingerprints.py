@@ -2,7 +2,8 @@
 two trees shows which sections and paragraphs an edit touched.
 
 A paragraph ends at a line break; its leaves are short runs of characters that
-also end with a sentence. A section ends after a paragraph whose hash says so,
+also end with a sentence, and the first ones are shorter still, so that a few
+words compare in parts. Where leaves end never depends on what follows them. A section ends after a paragraph whose hash says so,
 so an inserted paragraph changes its own section only. The fingerprint is text:
 
     <root, 32 hex digits>:<section>;<section>...
@@ -23,10 +24,10 @@ import xxhash
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_LONG_LEAF = re.compile(r"[^.!?]{1,48}[.!?]* ?|[.!?]+ ?")
-_SHORT_LEAF = re.compile(r".{1,4}", re.DOTALL)
-# Paragraphs up to this length get short leaves, so that a few words still compare in parts.
-SHORT_PARAGRAPH = 64
+_LEAF = re.compile(r"[^.!?]{1,12}[.!?]* ?|[.!?]+ ?")
+_FIRST_LEAF = re.compile(r".{1,4}", re.DOTALL)
+# So many characters of each paragraph are cut into the shorter first leaves.
+FIRST_CHARS = 12
 # One paragraph in so many ends a section.
 PARAGRAPHS_PER_SECTION = 4
 
@@ -43,8 +44,8 @@ def merkle_fingerprint(text: str | None) -> str:
         hashes.clear()
 
     for line in (text or "").split("\n"):
-        leaf = _SHORT_LEAF if len(line) <= SHORT_PARAGRAPH else _LONG_LEAF
-        leaves = [xxhash.xxh32_digest(x)[:3] for x in leaf.findall(line)]
+        parts = _FIRST_LEAF.findall(line[:FIRST_CHARS]) + _LEAF.findall(line[FIRST_CHARS:])
+        leaves = [xxhash.xxh32_digest(x)[:3] for x in parts]
         # The text itself is hashed: short leaf codes alone could hide an edit.
         own = xxhash.xxh3_128_digest(line)
         paragraphs.append(b64encode(b"".join(leaves)).decode())

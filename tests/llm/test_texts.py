@@ -32,6 +32,14 @@ def test_fingerprints_locate_edits():
     assert all(0 <= fingerprint_likeness(x, y) <= 1 for x in prints for y in prints)
 
 
+@pytest.mark.parametrize("length", [8, 30, 63, 64, 65, 66, 70, 200])
+def test_likeness_after_an_edit_at_the_end(length):
+    text = " ".join(f"word{k}" for k in range(40))[:length]
+    kept = text[: length - length // 3]
+    assert 0.45 < fingerprint_likeness(merkle_fingerprint(text), merkle_fingerprint(kept + "#" * (length // 3))) < 0.8
+    assert fingerprint_likeness(merkle_fingerprint(text), merkle_fingerprint(text + " and")) > 0.5
+
+
 def test_grades_on_held_out_texts(spark):
     # Made-up words: "zorg" stands for abuse, "!!" and repeats for junk.
     rng = random.Random(1)

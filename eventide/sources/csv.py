@@ -8,7 +8,7 @@ reading accepts dates alone and other text that is not a time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.timeparse import parse_event_time, strip_quotes
@@ -59,10 +59,15 @@ def read_feed(spark: SparkSession, path: str, feed: str, with_file_name: bool =
     return _typed(raw, columns)
 
 
+def _file_name(feed: str, path: Column) -> Column:
+    return F.concat(F.lit(f"{feed}/"), F.substring_index(path, "/", -1))
+
+
 def csv_stream_scan(
-    spark: SparkSession, path: str, feed: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, feed: str, max_files_per_trigger: int | None = None, with_file_name: bool = False
 ) -> DataFrame:
-    """Watch a folder of landed CSV files of a feed as a typed stream.
+    """Watch a folder of landed CSV files of a feed as a typed stream, on request
+    with each row's ``file_name`` (``<feed>/<file>``).
 
     ``max_files_per_trigger`` paces the stream (1 takes one file per
     micro-batch); files are taken in modification-time order."""
@@ -70,7 +75,10 @@ def csv_stream_scan(
     reader = _raw_reader(spark, streaming=True).schema(_text_schema(columns))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return _typed(reader.csv(path), columns)
+    raw = reader.csv(path)
+    if with_file_name:
+        raw = raw.withColumn("file_name", _file_name(feed, F.col("_metadata.file_path")))
+    return _typed(raw, columns)
 
 
 def csv_static_scan(spark: SparkSession, path: str, schema: str = COMPANY_SCHEMA) -> DataFrame:
@@ -90,8 +98,6 @@ def ingest_feed(spark: SparkSession, landing_root: str, feed: str, table_path: s
     with their file name (``<feed>/<file>``). Returns the written table."""
     root = landing_root.rstrip("/")
     rows = read_feed(spark, f"{root}/{feed}", feed, with_file_name=True)
-    named = rows.withColumn(
-        "file_name", F.concat(F.lit(f"{feed}/"), F.substring_index(F.col("_file"), "/", -1))
-    ).drop("_file")
+    named = rows.withColumn("file_name", _file_name(feed, F.col("_file"))).drop("_file")
     named.select("file_name", *FEED_COLUMNS[feed]).write.mode("overwrite").parquet(table_path)
     return spark.read.parquet(table_path)

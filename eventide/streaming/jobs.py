@@ -287,10 +287,11 @@ def run_timer_sessions(
 # --- landed CSV files ---------------------------------------------------------
 
 
-def run_csv_ingest(spark: SparkSession, source: str, feed: str, output: str, checkpoint: str) -> StreamingQuery:
-    """Land the rows of a feed's CSV files in ``output`` (Parquet). Each run takes
-    all files that are new since the last one in a single micro-batch."""
-    rows = csvsrc.csv_stream_scan(stream_session(spark), source, feed)
+def run_csv_ingest(spark: SparkSession, source: str, feed: str, output: str, checkpoint: str, with_file_name: bool = False) -> StreamingQuery:
+    """Land the rows of a feed's CSV files in ``output`` (Parquet), on request with
+    their ``file_name``. Each run takes all files that are new since the last one
+    in a single micro-batch."""
+    rows = csvsrc.csv_stream_scan(stream_session(spark), source, feed, with_file_name=with_file_name)
     writer = rows.writeStream.format("parquet").outputMode("append").option("path", output)
     return run_until_caught_up(writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,3 +20,16 @@ def ascii_lower(text: Column) -> Column:
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def small_batches(batches: Iterable[pa.RecordBatch], column: int, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of the batches in order, in slices that hold about ``size`` bytes
+    of the given string column, or one longer row."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+        at = 0
+        while at < len(ends):
+            end = int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, "right"))
+            end = max(end, at + 1)
+            yield batch.slice(at, end - at)
+            at = end

@@ -25,7 +25,7 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.columns import small_batches
+from eventide.llm.columns import ranges, small_batches
 from eventide.runtime import fresh_folder
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -52,13 +52,12 @@ def shared_ends(first: np.ndarray, second: np.ndarray, starts: np.ndarray) -> np
         middle = (low + high) // 2
         left, right = np.maximum(low, middle - reach + 1), np.minimum(high, middle + reach)
         sizes = right - left
-        before = np.cumsum(sizes) - sizes
-        places = np.arange(sizes.sum()) + np.repeat(left - before, sizes)
+        places = ranges(left, sizes)
         shared = second[np.searchsorted(second, first[places])] == first[places]
         # The nearest shared end: twice its distance, plus one on the left side.
         away = places - np.repeat(middle, sizes)
         away = np.where(shared, 2 * np.abs(away) + (away < 0), np.iinfo(np.int64).max)
-        nearest = np.minimum.reduceat(away, before)
+        nearest = np.minimum.reduceat(away, np.cumsum(sizes) - sizes)
         hit = nearest < np.iinfo(np.int64).max
         cut = middle + np.where(nearest & 1, -(nearest >> 1), nearest >> 1)
         found.append(cut[hit])
@@ -126,11 +125,10 @@ class TokenAligner:
         of_text = np.cumsum([0, *map(len, found)])
         word = np.fromiter(chain.from_iterable(found), np.int64, of_text[-1])
         n_links = np.diff(stops)[word]
-        before = np.append(0, np.cumsum(n_links))
-        places = np.arange(before[-1]) + np.repeat(stops[word] - before[:-1], n_links)
+        of_links = np.append(0, np.cumsum(n_links))[of_text]
         n_a, n_b = (np.diff(np.append(0, np.cumsum(np.diff(s)[word]))[of_text]) for s in (a_stops, b_stops))
         texts_of_groups = ["".join([groups[k] for k in ks])[:-1] for ks in found]
-        return n_a, n_b, texts_of_groups, pa.ListArray.from_arrays(pa.array(before[of_text], pa.int32()), pa.array(links[places]))
+        return n_a, n_b, texts_of_groups, pa.ListArray.from_arrays(pa.array(of_links, pa.int32()), pa.array(links[ranges(stops[word], n_links)]))
 
     def _write_groups(self, a: np.ndarray, b: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray) -> np.ndarray:
         """All ids as text, group by group: a token stands behind the other side's

@@ -33,3 +33,9 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: int, size: int = 1
             end = max(end, at + 1)
             yield batch.slice(at, end - at)
             at = end
+
+
+def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``start, start + 1, ...`` with as many numbers as it counts, for each start."""
+    ends = np.cumsum(counts)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + counts, counts)

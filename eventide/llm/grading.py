@@ -27,6 +27,8 @@ TRAINING_ROWS = 6000
 LEAST_TEXTS = 4
 REMEMBERED_WORDS = 400_000
 
+# First step of every weight; with much less, 200 steps end before the fit is good.
+RATE = 1.0
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
 
 
@@ -94,14 +96,14 @@ def fit_grades(features: list[np.ndarray], grades: np.ndarray, steps: int = 200,
         slope = 1 - upper - lower
         step = np.bincount(column, slope[row], minlength=len(slots))
         spread += step**2
-        rate = 0.3 / np.sqrt(spread)
+        rate = RATE / np.sqrt(spread)
         moved = weights - rate * step
         weights = np.sign(moved) * np.maximum(np.abs(moved) - rate * penalty, 0)
         within = np.maximum(upper - lower, 1e-9)
         pull = np.bincount(grades, -upper * (1 - upper) / within, minlength=levels + 1)[:levels]
         pull += np.bincount(grades, lower * (1 - lower) / within, minlength=levels + 1)[1 : levels + 1]
         cut_spread += pull**2
-        cuts = np.maximum.accumulate(cuts - 0.3 * pull / np.sqrt(cut_spread))
+        cuts = np.maximum.accumulate(cuts - RATE * pull / np.sqrt(cut_spread))
     kept = np.flatnonzero(weights)
     return GradeModel(dict(zip(slots[kept].tolist(), weights[kept].tolist())), cuts)
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.columns import small_batches
+from eventide.llm.columns import ranges, small_batches
 
 LEAST_WORDS = 12
 # Every run of at least 12 words ends with a square of a period of 4 words or more
@@ -103,8 +103,7 @@ def find_runs(words: np.ndarray) -> list[tuple[int, int, int]]:
     # The suffixes before and behind the largest child.
     low, high = np.concatenate([first, child_end]), np.concatenate([child, end])
     sizes = high - low
-    before = np.cumsum(sizes) - sizes
-    suffix = order[np.arange(sizes.sum()) + np.repeat(low - before, sizes)]
+    suffix = order[ranges(low, sizes)]
     d, first, end = (np.repeat(np.tile(x, 2), sizes) for x in (depth, first, end))
     squares = []
     for start, partner in ((suffix, suffix + d), (suffix - d, suffix - d)):

@@ -3,12 +3,13 @@
 The encoding is found without running the merges. A token sequence is the
 model's own exactly when each token encodes to itself and each adjacent pair
 stays apart when its text is merged again. So the encoder walks through a
-segment with the longest tokens that an Aho-Corasick scan finds, checks each
+word with the longest tokens that an Aho-Corasick scan finds, checks each
 new neighbour pair, and steps back to a shorter token where nothing fits.
 A bitfield of positions from which no way leads on keeps that linear.
 
 Texts are cut before each run of spaces, if no piece of the model reaches
-across such a place; encodings of frequent segments are then kept.
+across such a place. Each word is encoded once for all texts that are encoded
+together, and many words take each step of the walk at the same time.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 import codecs
 import re
 from collections.abc import Callable, Iterable
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -24,9 +26,14 @@ import sentencepiece
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.columns import ranges, small_batches
+
 SPACE = "▁"
-REMEMBERED_SEGMENTS = 300_000
-REMEMBERED_PAIRS = 500_000
+# Verdicts on pairs of tokens that a codec remembers, and words that walk together.
+REMEMBERED_PAIRS = 1 << 20
+WORDS_AT_ONCE = 1 << 14
+# Characters of a word whose positions fit into one bitfield of 64 bits.
+SHORT = 63
 
 # Byte, unknown and control pieces stand as lone surrogates until a text is put together.
 _BYTES, _UNKNOWN, _CONTROL = 0xDC00, "\ud800", "\ud801"
@@ -40,12 +47,13 @@ class PieceCodec:
     def __init__(self, model: bytes):
         # The library reads the model and normalizes texts; encoding and decoding are done here.
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
+        n = self.model.get_piece_size()
         self.ids: dict[str, int] = {}
-        self.ranks: dict[str, float] = {}
         self.byte_ids: dict[int, int] = {}
         self.surfaces: list[str] = []
         self.unknown = self.model.unk_id()
-        for k in range(self.model.get_piece_size()):
+        self.sizes, self.ranks = np.zeros(n, np.int64), np.full(n + 1, -np.inf)
+        for k in range(n):
             piece = self.model.id_to_piece(k)
             if self.model.is_byte(k):
                 self.byte_ids[int(piece[3:5], 16)] = k
@@ -55,122 +63,192 @@ class PieceCodec:
             else:
                 self.surfaces.append(piece.replace(SPACE, " "))
                 self.ids[piece] = k
-                self.ranks[piece] = self.model.get_score(k)
+                self.sizes[k], self.ranks[k] = len(piece), self.model.get_score(k)
         letters = "".join(re.escape(p) for p in self.ids if len(p) == 1)
-        self.runs = re.compile(f"[{letters}]+|.", re.DOTALL)
+        self.runs = re.compile(f"[{letters}]+|[^{letters}]+")
         crossing = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids)
         self.segments = re.compile(".+" if crossing else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+", re.DOTALL)
         self.adds_space = self.model.normalize("a") == f"{SPACE}a"
-        self.apart: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, bytes] = {}
-        self.halves: dict[str, tuple[str, str]] = {}
         self.scan = ahocorasick.Automaton()
-        whole = [piece for piece in self.ids if self._merged(piece) == [piece]]
-        for piece in whole:
-            self.scan.add_word(piece, len(piece))
+        halves = np.full((n, 2), -1)
+        for piece, k in self.ids.items():
+            last = self._last_merge(piece)
+            if last is not None:
+                halves[k] = last
+            if last is not None and len(piece) > 1:
+                self.scan.add_word(piece, (len(piece) - 1, k))
         self.scan.make_automaton()
+        # Single characters are tokens that need no search.
+        self.characters = {p: k for p, k in self.ids.items() if len(p) == 1} | {_UNKNOWN: -1}
         # The next shorter token that starts alike.
-        self.shorter = {piece: next((piece[:k] for k in range(len(piece) - 1, 0, -1) if piece[:k] in self.scan), "") for piece in whole}
-        self.ends = {piece: self._edge(piece, 1) for piece in whole}
-        self.starts = {piece: self._edge(piece, 0) for piece in whole}
+        self.shorter = np.full(n, -1)
+        for piece, (_, k) in self.scan.items():
+            self.shorter[k] = next((self.ids[piece[:m]] for m in range(len(piece) - 1, 1, -1) if piece[:m] in self.scan), self.ids[piece[0]])
+        # What stands at a token's end and start while it is merged together; -1 (of rank -inf) behind the whole token.
+        self.ends, self.starts = (self._edges(halves[:, side]) for side in (1, 0))
+        # All pairs of pieces that can merge, and the rank of each merge.
+        joins = [(self.ids[p[:m]] * n + self.ids[p[m:]], self.ranks[k]) for p, k in self.ids.items() for m in range(1, len(p)) if p[:m] in self.ids and p[m:] in self.ids]
+        joins.sort()
+        self.join_keys, self.join_ranks = np.array([key for key, _ in joins] + [n * n]), np.array([rank for _, rank in joins] + [-np.inf])
+        self.pairs, self.verdicts = np.full(REMEMBERED_PAIRS, -1), np.zeros(REMEMBERED_PAIRS, bool)
 
-    def _merged(self, text: str) -> list[str]:
-        """The pieces of a short text by merging the best-ranked pair again and again."""
-        parts, ranks = list(text), self.ranks
+    def _last_merge(self, piece: str) -> tuple[int, int] | None:
+        """The two pieces whose merge completes the piece, if merging the best-ranked
+        pair again and again leads to it (-1 twice for a single character)."""
+        parts, last = list(piece), (-1, -1)
         while len(parts) > 1:
-            best, at = None, -1
-            for k in range(len(parts) - 1):
-                rank = ranks.get(parts[k] + parts[k + 1])
-                if rank is not None and (best is None or rank > best):
-                    best, at = rank, k
-            if best is None:
-                break
+            ranks = [self.ranks[self.ids.get(a + b, -1)] for a, b in zip(parts, parts[1:])]
+            at = int(np.argmax(ranks)) if len(ranks) > 8 else ranks.index(max(ranks))
+            if ranks[at] == -np.inf:
+                return None
             if len(parts) == 2:
-                self.halves.setdefault(text, (parts[0], parts[1]))
+                last = self.ids[parts[0]], self.ids[parts[1]]
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+        return last
 
-    def _edge(self, token: str, side: int) -> list[tuple[str, float]]:
-        """What stands at one end of the token while it is merged together, with the rank of each merge."""
-        found = []
-        while True:
-            found.append((token, self.ranks[token]))
-            if token not in self.halves:
-                return found[::-1]
-            token = self.halves[token][side]
+    def _edges(self, inner: np.ndarray) -> np.ndarray:
+        """For every token its edge from the first character to the whole token, then -1."""
+        levels = [np.arange(len(inner))]
+        while (levels[-1] >= 0).any():
+            levels.append(np.where(levels[-1] >= 0, inner[levels[-1]], -1))
+        outside_in = np.stack(levels, axis=1)
+        depth = (outside_in >= 0).sum(axis=1, keepdims=True)
+        steps = depth - 1 - np.arange(len(levels))
+        return np.where(steps >= 0, np.take_along_axis(outside_in, np.maximum(steps, 0), axis=1), -1).astype(np.int32)
 
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether no merge joins the two tokens' texts. The merges inside both
+    def _replay(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether no merge joins the texts of each two tokens. The merges inside both
         are replayed by rank; one across the border that ranks before them joins."""
-        if (left, right) in self.apart:
-            return self.apart[left, right]
-        if len(self.apart) >= REMEMBERED_PAIRS:
-            self.apart.clear()
-        before, after = self.ends[left], self.starts[right]
-        i = j = 0
-        while True:
-            across = self.ranks.get(before[i][0] + after[j][0], -np.inf)
-            inner = before[i + 1][1] if i + 1 < len(before) else -np.inf
-            outer = after[j + 1][1] if j + 1 < len(after) else -np.inf
-            if across > inner and across >= outer and across > -np.inf:
-                break
-            if inner == outer == -np.inf:
-                break
+        apart, live = np.zeros(len(left), bool), np.arange(len(left))
+        i = j = np.zeros(len(left), np.int64)
+        while len(live):
+            key = self.ends[left, i].astype(np.int64) * len(self.sizes) + self.starts[right, j]
+            place = np.searchsorted(self.join_keys, key)
+            across = np.where(self.join_keys[place] == key, self.join_ranks[place], -np.inf)
+            inner, outer = self.ranks[self.ends[left, i + 1]], self.ranks[self.starts[right, j + 1]]
+            joined = (across > inner) & (across >= outer)
+            over = ~joined & (inner == -np.inf) & (outer == -np.inf)
+            apart[live[over]] = True
             # Of equal ranks the leftmost goes first.
-            if inner >= outer:
-                i += 1
-            else:
-                j += 1
-        self.apart[left, right] = across == -np.inf or not (across > inner and across >= outer)
-        return self.apart[left, right]
-
-    def _split(self, text: str) -> list[str]:
-        """The tokens of a text whose characters are all pieces of the model."""
-        longest = [0] * len(text)
-        for end, size in self.scan.iter(text):
-            # Matches come by their end, so the longest of each start comes last.
-            longest[end - size + 1] = size
-        tokens: list[str] = []
-        at = failed = 0
-        token = text[: longest[0]]
+            on, ahead = ~(joined | over), inner >= outer
+            live, left, right, i, j = live[on], left[on], right[on], (i + ahead)[on], (j + ~ahead)[on]
+        return apart
+
+    def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``_replay`` with a memory: each pair has one slot, which later pairs take over."""
+        pairs = left * len(self.sizes) + right
+        slots = (pairs * 0x9E3779B1 >> 12) % REMEMBERED_PAIRS
+        new = np.flatnonzero(self.pairs[slots] != pairs)
+        verdicts = self.verdicts[slots]
+        if len(new):
+            distinct, places = np.unique(pairs[new], return_inverse=True)
+            verdicts[new] = self._replay(distinct // len(self.sizes), distinct % len(self.sizes))[places]
+            self.pairs[slots[new]], self.verdicts[slots[new]] = pairs[new], verdicts[new]
+        return verdicts
+
+    def _longest(self, text: str) -> np.ndarray:
+        """The longest token that starts at each character; -1 at ``_UNKNOWN``, which parts words."""
+        longest = list(map(self.characters.__getitem__, text))
+        # Matches come by their end, so the longest of each start comes last.
+        for end, (back, token) in self.scan.iter(text):
+            longest[end - back] = token
+        return np.array(longest)
+
+    def _split_short(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of words of up to ``SHORT`` characters that are all pieces of the
+        model: all ids, and how many each word has."""
+        longest = self._longest("".join([w + _UNKNOWN for w in words]))
+        lengths = np.array([len(w) for w in words])
+        base = np.cumsum(lengths + 1) - lengths - 1
+        tokens = np.zeros((len(words), SHORT + 1), np.int64)
+        n_tokens, at, failed = (np.zeros(len(words), np.int64) for _ in range(3))
+        token, live = longest[base], np.arange(len(words))
+        while len(live):
+            stuck = token[live] < 0
+            if stuck.any():
+                # Only one compatible way leads to a position, so a failure there is final.
+                back = live[stuck]
+                failed[back] |= 1 << at[back]
+                n_tokens[back] -= 1
+                last = tokens[back, n_tokens[back]]
+                at[back] -= self.sizes[last]
+                token[back] = self.shorter[last]
+            on = live[~stuck]
+            new, n = token[on], n_tokens[on]
+            end = at[on] + self.sizes[new]
+            fits = failed[on] >> end & 1 == 0
+            pairs = np.flatnonzero(fits & (n > 0))
+            fits[pairs] = self._stay_apart(tokens[on[pairs], n[pairs] - 1], new[pairs])
+            token[on] = np.where(fits, longest[base[on] + end], self.shorter[new])
+            taken = on[fits]
+            tokens[taken, n[fits]] = new[fits]
+            n_tokens[taken] += 1
+            at[taken] = end[fits]
+            live = live[at[live] < lengths[live]]
+        return tokens[np.arange(SHORT + 1) < n_tokens[:, None]], n_tokens
+
+    def _split_long(self, text: str) -> list[int]:
+        """The same for one word of any length."""
+        longest, sizes, shorter = self._longest(text).tolist(), self.sizes, self.shorter
+        tokens: list[int] = []
+        apart: dict[tuple[int, int], bool] = {}
+        failed = bytearray(len(text) + 1)
+        at, token = 0, longest[0]
         while True:
-            end = at + len(token)
-            if not failed >> end & 1 and (not tokens or self._stay_apart(tokens[-1], token)):
+            end = at + int(sizes[token])
+            fits = not failed[end]
+            if fits and tokens:
+                pair = tokens[-1], token
+                if pair not in apart:
+                    apart[pair] = bool(self._stay_apart(np.array(pair[:1]), np.array(pair[1:]))[0])
+                fits = apart[pair]
+            if fits:
                 tokens.append(token)
                 if end == len(text):
                     return tokens
-                at, token = end, text[end : end + longest[end]]
+                at, token = end, longest[end]
                 continue
-            token = self.shorter[token]
-            while not token:
-                # Only one compatible way leads to a position, so a failure there is final.
-                failed |= 1 << at
+            token = int(shorter[token])
+            while token < 0:
+                failed[at] = 1
                 last = tokens.pop()
-                at -= len(last)
-                token = self.shorter[last]
-
-    def _encode_segment(self, text: str) -> bytes:
-        found: list[int] = []
-        for run in self.runs.findall(text):
-            if run[0] in self.ids:
-                found += [self.ids[t] for t in self._split(run)]
-            elif self.byte_ids:
-                found += [self.byte_ids[b] for b in run.encode()]
-            elif found[-1:] != [self.unknown]:
-                found.append(self.unknown)
-        return np.array(found, np.int32).tobytes()
-
-    def encode(self, text: str | None) -> bytes:
-        """The ids of a text (null: empty) as 32-bit integers, without begin and end ids."""
-        known, found = self.known, []
-        for segment in self.segments.findall(self.model.normalize(text or "")):
-            ids = known.get(segment)
-            if ids is None:
-                if len(known) >= REMEMBERED_SEGMENTS:
-                    known.clear()
-                ids = known[segment] = self._encode_segment(segment)
-            found.append(ids)
-        return b"".join(found)
+                at -= int(sizes[last])
+                token = int(shorter[last])
+
+    def _encode_runs(self, runs: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of runs of characters that the model has, or has not, and their numbers."""
+        ids, counts = [np.empty(0, np.int64)], np.zeros(len(runs), np.int64)
+        order: list[int] = []
+        short = [k for k, run in enumerate(runs) if len(run) <= SHORT and run[0] in self.ids]
+        for k in range(0, len(short), WORDS_AT_ONCE):
+            found, counts[short[k : k + WORDS_AT_ONCE]] = self._split_short([runs[i] for i in short[k : k + WORDS_AT_ONCE]])
+            ids.append(found)
+        order += short
+        for k in np.setdiff1d(np.arange(len(runs)), short).tolist():
+            if runs[k][0] in self.ids:
+                found = self._split_long(runs[k])
+            else:
+                found = [self.byte_ids[b] for b in runs[k].encode()] if self.byte_ids else [self.unknown]
+            ids.append(np.array(found))
+            counts[k] = len(found)
+            order.append(k)
+        starts = np.zeros(len(runs), np.int64)
+        starts[order] = np.cumsum(counts[order]) - counts[order]
+        return np.concatenate(ids)[ranges(starts, counts)], counts
+
+    def encode(self, texts: list[str | None]) -> pa.ListArray:
+        """The ids of each text (null: empty), without begin and end ids."""
+        words = [self.segments.findall(self.model.normalize(text)) if text else [] for text in texts]
+        distinct = dict.fromkeys(chain.from_iterable(words))
+        runs = [self.runs.findall(word) for word in distinct]
+        ids, counts = self._encode_runs(list(chain.from_iterable(runs)))
+        stops = np.append(0, np.cumsum(counts))[np.cumsum([0, *map(len, runs)])]
+        distinct.update(zip(distinct, range(len(distinct))))
+        of_text = np.cumsum([0, *map(len, words)])
+        word = np.fromiter(map(distinct.__getitem__, chain.from_iterable(words)), np.int64, of_text[-1])
+        n_ids = np.diff(stops)[word]
+        offsets = np.append(0, np.cumsum(n_ids))[of_text]
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids[ranges(stops[word], n_ids)], pa.int32()))
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of the ids; each byte that is not part of a UTF-8 character becomes U+FFFD."""
@@ -206,9 +284,8 @@ def piece_functions(spark: SparkSession, model_file: str) -> tuple[Callable[[Col
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         codec = _codec(model.value)
-        parts = [codec.encode(text) for text in texts.to_pylist()]
-        offsets = np.cumsum([0, *(len(p) // 4 for p in parts)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(parts), np.int32)))
+        parts = [codec.encode(part.column(0).to_pylist()) for part in small_batches([pa.record_batch([texts], ["text"])], 0, 4 << 20)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:

@@ -99,7 +99,7 @@ def test_url_model_on_held_out_hosts(spark):
 
 
 def test_licences_match_plain_search(spark):
-    texts = [*ODD_TEXTS, "Released under the MIT License. The mit-license; Apache\nLicense", "summit license", "mit licenses", "Relaesed undr the MITT License",
+    texts = [*ODD_TEXTS, "Released under the MIT License. The mit-license; Apache\nLicense", "summit license", "mit licenses", "Relased undr the MITT License",
              "GNU General  Public License, General Public License", "ÉMIT license", "Licensed under CC BY-NC 4.0."]
     phrases = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
     found = {r.doc_id: r for r in scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
@@ -110,7 +110,7 @@ def test_licences_match_plain_search(spark):
         assert (row.n_words, row.n_base, row.base_labels) == (len(words), len(places), ",".join(sorted({x for _, x in places})))
         assert (row.first_word, row.last_word) == ((places[0][0], places[-1][0]) if places else (None, None))
         assert set(row.base_labels.split(",")) <= set(row.labels.split(",")) | {""}
-    typo = found[texts.index("Relaesed undr the MITT License")]
+    typo = found[texts.index("Relased undr the MITT License")]
     assert typo.labels == "mit" and 0 < typo.score < 1 and typo.notices[0].errors > 0
     assert found[texts.index("Licensed under CC BY-NC 4.0.")].labels == "cc"
 
@@ -128,8 +128,9 @@ def test_pieces_match_the_library(piece_file):
     model = sentencepiece.SentencePieceProcessor(model_file=piece_file)
     rng = random.Random(4)
     letters = "  aaaab th eeee ing erst\n\t▁é漢😀\x00<s></s>01.,!?*'\"A ZQq ñ\u0301"
-    for text in [t or "" for t in ODD_TEXTS] + ["".join(rng.choice(letters) for _ in range(rng.randint(0, 40))) for _ in range(3000)]:
-        ids = np.frombuffer(codec.encode(text), np.int32).tolist()
+    texts = [t or "" for t in ODD_TEXTS] + ["".join(rng.choice(letters) for _ in range(rng.randint(0, 40))) for _ in range(3000)]
+    texts += ["".join(rng.choice("ehinorst漢") for _ in range(n)) for n in range(40, 160)]
+    for text, ids in zip(texts, codec.encode(texts).to_pylist()):
         assert ids == model.encode(text) and codec.decode(ids) == model.decode(ids)
     for _ in range(1000):
         ids = [rng.randrange(400 if rng.random() < 0.5 else 32000) for _ in range(rng.randrange(12))]

@@ -3,7 +3,7 @@
 The encoding is found without running the merges. A token sequence is the
 model's own exactly when each token encodes to itself and each adjacent pair
 stays apart when its text is merged again. So the encoder walks through a
-word with the longest tokens that an Aho-Corasick scan finds, checks each
+word with the longest tokens that an Aho-Corasick automaton finds, checks each
 new neighbour pair, and steps back to a shorter token where nothing fits.
 A bitfield of positions from which no way leads on keeps that linear.
 
@@ -17,11 +17,10 @@ from __future__ import annotations
 import codecs
 import re
 from collections.abc import Callable, Iterable
-from itertools import chain
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -31,9 +30,13 @@ from eventide.llm.columns import ranges, small_batches
 SPACE = "▁"
 # Verdicts on pairs of tokens that a codec remembers, and words that walk together.
 REMEMBERED_PAIRS = 1 << 20
-WORDS_AT_ONCE = 1 << 14
+WORDS_AT_ONCE = 1 << 15
+# Bytes of text that are encoded, and texts that are decoded, together.
+PART_BYTES, PART_ROWS = 8 << 20, 1000
 # Characters of a word whose positions fit into one bitfield of 64 bits.
 SHORT = 63
+# Only models that leave all of this as it is take texts without normalizing them.
+_UNCHANGED = " a  \t\n\r\u00a0\u3000ﬁ①Ａé e\u0301 ½™\u00ad\u200b\ufeff\x01  "
 
 # Byte, unknown and control pieces stand as lone surrogates until a text is put together.
 _BYTES, _UNKNOWN, _CONTROL = 0xDC00, "\ud800", "\ud801"
@@ -41,6 +44,65 @@ _MARKED = re.compile("[\udc00-\udcff]+")
 codecs.register_error("one-by-one", lambda e: ("\ufffd" * (e.end - e.start), e.end))
 
 
+class Automaton:
+    """Aho-Corasick automaton that reads words from their end, so that the longest
+    token it has just read is the longest one that starts there. Tokens and words are
+    sequences of characters, each given as a number below ``n``."""
+
+    def __init__(self, tokens: dict[int, list[int]], n: int):
+        self.n, self.longest_token = n, max(map(len, tokens.values()))
+        edges: dict[int, int] = {}
+        levels: list[list[tuple[int, int, int]]] = [[] for _ in range(self.longest_token)]
+        read = {0: -1}
+        for token, characters in tokens.items():
+            state = 0
+            for level, c in zip(levels, reversed(characters)):
+                key = state * n + c
+                if key not in edges:
+                    edges[key] = len(edges) + 1
+                    level.append((state, c, edges[key]))
+                state = edges[key]
+            read[state] = token
+        # Where to go on from a state without a fitting edge, and the longest token read in it.
+        self.other, self.read = np.zeros(len(edges) + 1, np.int64), np.full(len(edges) + 1, -1)
+        other, found = [0] * (len(edges) + 1), [-1] * (len(edges) + 1)
+        for level in levels:
+            for before, c, state in level:
+                behind = other[before]
+                while behind and behind * n + c not in edges:
+                    behind = other[behind]
+                other[state] = edges.get(behind * n + c, 0) if before else 0
+                found[state] = read.get(state, found[other[state]])
+        self.other, self.read = np.array(other), np.array(found)
+        self.keys = np.array(sorted(edges))
+        self.states = np.array([edges[key] for key in self.keys.tolist()])
+
+    def longest(self, text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """For each place in the given words the longest token that starts there."""
+        found = np.full(len(text), -1)
+        # Long words are read in parts, each with as many more characters as a token can have.
+        size = SHORT + 1 - self.longest_token
+        parts = -(-lengths // size)
+        first = np.repeat(starts, parts) + size * ranges(np.zeros(len(parts), np.int64), parts)
+        at = np.minimum(first + SHORT, np.repeat(starts + lengths, parts)) - 1
+        state = np.zeros(len(first), np.int64)
+        while len(first):
+            character, waiting = text[at], np.arange(len(at))
+            while len(waiting):
+                key = state[waiting] * self.n + character[waiting]
+                edge = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+                fits = self.keys[edge] == key
+                state[waiting[fits]] = self.states[edge[fits]]
+                waiting = waiting[~fits]
+                state[waiting] = self.other[state[waiting]]
+            own = at < first + size
+            found[at[own]] = self.read[state[own]]
+            at -= 1
+            on = at >= first
+            first, at, state = first[on], at[on], state[on]
+        return found
+
+
 class PieceCodec:
     """Encoder and decoder for one model, given as the bytes of its file."""
 
@@ -64,31 +126,30 @@ class PieceCodec:
                 self.surfaces.append(piece.replace(SPACE, " "))
                 self.ids[piece] = k
                 self.sizes[k], self.ranks[k] = len(piece), self.model.get_score(k)
-        letters = "".join(re.escape(p) for p in self.ids if len(p) == 1)
-        self.runs = re.compile(f"[{letters}]+|[^{letters}]+")
-        crossing = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids)
-        self.segments = re.compile(".+" if crossing else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+", re.DOTALL)
+        self.crossing = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids)
         self.adds_space = self.model.normalize("a") == f"{SPACE}a"
-        self.scan = ahocorasick.Automaton()
-        halves = np.full((n, 2), -1)
+        self.normalizes = self.model.normalize(_UNCHANGED) != (SPACE * self.adds_space + _UNCHANGED).replace(" ", SPACE)
+        # Surfaces as bytes; texts with ids that have none are put together one by one.
+        self.special = np.array(["\ud800" <= surface[0] <= "\udcff" and not _BYTES <= ord(surface) < _BYTES + 0x80 for surface in self.surfaces])
+        plain = ["" if own else chr(ord(x) - _BYTES) if _MARKED.match(x) else x for x, own in zip(self.surfaces, self.special)]
+        self.written = pa.array(plain, pa.string()).cast(pa.binary())
+        characters = sorted((" " if p == SPACE else p, k) for p, k in self.ids.items() if len(p) == 1)
+        self.characters, self.character_ids = np.array([ord(p) for p, _ in characters]), np.array([k for _, k in characters])
+        halves, whole = np.full((n, 2), -1), {}
         for piece, k in self.ids.items():
             last = self._last_merge(piece)
             if last is not None:
                 halves[k] = last
-            if last is not None and len(piece) > 1:
-                self.scan.add_word(piece, (len(piece) - 1, k))
-        self.scan.make_automaton()
-        # Single characters are tokens that need no search.
-        self.characters = {p: k for p, k in self.ids.items() if len(p) == 1} | {_UNKNOWN: -1}
+                whole[piece] = k
+        self.scan = Automaton({k: [self.ids[c] for c in piece] for piece, k in whole.items()}, n)
         # The next shorter token that starts alike.
         self.shorter = np.full(n, -1)
-        for piece, (_, k) in self.scan.items():
-            self.shorter[k] = next((self.ids[piece[:m]] for m in range(len(piece) - 1, 1, -1) if piece[:m] in self.scan), self.ids[piece[0]])
+        for piece, k in whole.items():
+            self.shorter[k] = next((whole[piece[:m]] for m in range(len(piece) - 1, 0, -1) if piece[:m] in whole), -1)
         # What stands at a token's end and start while it is merged together; -1 (of rank -inf) behind the whole token.
         self.ends, self.starts = (self._edges(halves[:, side]) for side in (1, 0))
         # All pairs of pieces that can merge, and the rank of each merge.
-        joins = [(self.ids[p[:m]] * n + self.ids[p[m:]], self.ranks[k]) for p, k in self.ids.items() for m in range(1, len(p)) if p[:m] in self.ids and p[m:] in self.ids]
-        joins.sort()
+        joins = sorted((self.ids[p[:m]] * n + self.ids[p[m:]], self.ranks[k]) for p, k in self.ids.items() for m in range(1, len(p)) if p[:m] in self.ids and p[m:] in self.ids)
         self.join_keys, self.join_ranks = np.array([key for key, _ in joins] + [n * n]), np.array([rank for _, rank in joins] + [-np.inf])
         self.pairs, self.verdicts = np.full(REMEMBERED_PAIRS, -1), np.zeros(REMEMBERED_PAIRS, bool)
 
@@ -146,23 +207,13 @@ class PieceCodec:
             self.pairs[slots[new]], self.verdicts[slots[new]] = pairs[new], verdicts[new]
         return verdicts
 
-    def _longest(self, text: str) -> np.ndarray:
-        """The longest token that starts at each character; -1 at ``_UNKNOWN``, which parts words."""
-        longest = list(map(self.characters.__getitem__, text))
-        # Matches come by their end, so the longest of each start comes last.
-        for end, (back, token) in self.scan.iter(text):
-            longest[end - back] = token
-        return np.array(longest)
-
-    def _split_short(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _split_short(self, text: np.ndarray, base: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of words of up to ``SHORT`` characters that are all pieces of the
         model: all ids, and how many each word has."""
-        longest = self._longest("".join([w + _UNKNOWN for w in words]))
-        lengths = np.array([len(w) for w in words])
-        base = np.cumsum(lengths + 1) - lengths - 1
-        tokens = np.zeros((len(words), SHORT + 1), np.int64)
-        n_tokens, at, failed = (np.zeros(len(words), np.int64) for _ in range(3))
-        token, live = longest[base], np.arange(len(words))
+        longest = np.append(self.scan.longest(text, base, lengths), -1)
+        tokens = np.zeros((len(base), SHORT + 1), np.int32)
+        n_tokens, at, failed = (np.zeros(len(base), np.int64) for _ in range(3))
+        token, live = longest[base], np.arange(len(base))
         while len(live):
             stuck = token[live] < 0
             if stuck.any():
@@ -178,7 +229,7 @@ class PieceCodec:
             end = at[on] + self.sizes[new]
             fits = failed[on] >> end & 1 == 0
             pairs = np.flatnonzero(fits & (n > 0))
-            fits[pairs] = self._stay_apart(tokens[on[pairs], n[pairs] - 1], new[pairs])
+            fits[pairs] = self._stay_apart(tokens[on[pairs], n[pairs] - 1].astype(np.int64), new[pairs])
             token[on] = np.where(fits, longest[base[on] + end], self.shorter[new])
             taken = on[fits]
             tokens[taken, n[fits]] = new[fits]
@@ -187,15 +238,15 @@ class PieceCodec:
             live = live[at[live] < lengths[live]]
         return tokens[np.arange(SHORT + 1) < n_tokens[:, None]], n_tokens
 
-    def _split_long(self, text: str) -> list[int]:
+    def _split_long(self, text: np.ndarray) -> list[int]:
         """The same for one word of any length."""
-        longest, sizes, shorter = self._longest(text).tolist(), self.sizes, self.shorter
+        longest = self.scan.longest(text, np.array([0]), np.array([len(text)])).tolist()
         tokens: list[int] = []
         apart: dict[tuple[int, int], bool] = {}
         failed = bytearray(len(text) + 1)
         at, token = 0, longest[0]
         while True:
-            end = at + int(sizes[token])
+            end = at + int(self.sizes[token])
             fits = not failed[end]
             if fits and tokens:
                 pair = tokens[-1], token
@@ -208,57 +259,93 @@ class PieceCodec:
                     return tokens
                 at, token = end, longest[end]
                 continue
-            token = int(shorter[token])
+            token = int(self.shorter[token])
             while token < 0:
                 failed[at] = 1
                 last = tokens.pop()
-                at -= int(sizes[last])
-                token = int(shorter[last])
-
-    def _encode_runs(self, runs: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of runs of characters that the model has, or has not, and their numbers."""
-        ids, counts = [np.empty(0, np.int64)], np.zeros(len(runs), np.int64)
-        order: list[int] = []
-        short = [k for k, run in enumerate(runs) if len(run) <= SHORT and run[0] in self.ids]
+                at -= int(self.sizes[last])
+                token = int(self.shorter[last])
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the words, and how many each has."""
+        offsets = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1]
+        data = np.frombuffer(words.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+        letters = data.tobytes().decode()
+        codes = np.frombuffer(letters.encode("utf-32-le"), np.uint32)
+        place = np.minimum(np.searchsorted(self.characters, codes), len(self.characters) - 1)
+        text = np.where(self.characters[place] == codes, self.character_ids[place], -1)
+        # Runs of characters that are pieces, and of others.
+        at = np.append(0, np.cumsum(data & 0xC0 != 0x80))[offsets - offsets[0]]
+        opens = np.append(True, np.diff(text >= 0))[: len(text)]
+        opens[at[:-1]] = True
+        starts = np.flatnonzero(opens)
+        lengths = np.diff(np.append(starts, len(text)))
+        counts, ids = np.zeros(len(starts), np.int64), [np.empty(0, np.int32)]
+        short = np.flatnonzero((text[starts] >= 0) & (lengths <= SHORT))
         for k in range(0, len(short), WORDS_AT_ONCE):
-            found, counts[short[k : k + WORDS_AT_ONCE]] = self._split_short([runs[i] for i in short[k : k + WORDS_AT_ONCE]])
+            some = short[k : k + WORDS_AT_ONCE]
+            low, high = starts[some[0]], starts[some[-1]] + SHORT
+            found, counts[some] = self._split_short(text[low:high], starts[some] - low, lengths[some])
             ids.append(found)
-        order += short
-        for k in np.setdiff1d(np.arange(len(runs)), short).tolist():
-            if runs[k][0] in self.ids:
-                found = self._split_long(runs[k])
+        others = np.setdiff1d(np.arange(len(starts)), short)
+        for k in others.tolist():
+            begin, end = int(starts[k]), int(starts[k] + lengths[k])
+            if text[begin] >= 0:
+                found = self._split_long(text[begin:end])
             else:
-                found = [self.byte_ids[b] for b in runs[k].encode()] if self.byte_ids else [self.unknown]
-            ids.append(np.array(found))
+                found = [self.byte_ids[b] for b in letters[begin:end].encode()] if self.byte_ids else [self.unknown]
+            ids.append(np.array(found, np.int32))
             counts[k] = len(found)
-            order.append(k)
-        starts = np.zeros(len(runs), np.int64)
-        starts[order] = np.cumsum(counts[order]) - counts[order]
-        return np.concatenate(ids)[ranges(starts, counts)], counts
+        order = np.concatenate([short, others])
+        first = np.empty(len(starts), np.int64)
+        first[order] = np.cumsum(counts[order]) - counts[order]
+        return np.concatenate(ids)[ranges(first, counts)], np.diff(np.append(0, np.cumsum(counts))[np.searchsorted(starts, at)])
 
-    def encode(self, texts: list[str | None]) -> pa.ListArray:
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text (null: empty), without begin and end ids."""
-        words = [self.segments.findall(self.model.normalize(text)) if text else [] for text in texts]
-        distinct = dict.fromkeys(chain.from_iterable(words))
-        runs = [self.runs.findall(word) for word in distinct]
-        ids, counts = self._encode_runs(list(chain.from_iterable(runs)))
-        stops = np.append(0, np.cumsum(counts))[np.cumsum([0, *map(len, runs)])]
-        distinct.update(zip(distinct, range(len(distinct))))
-        of_text = np.cumsum([0, *map(len, words)])
-        word = np.fromiter(map(distinct.__getitem__, chain.from_iterable(words)), np.int64, of_text[-1])
-        n_ids = np.diff(stops)[word]
-        offsets = np.append(0, np.cumsum(n_ids))[of_text]
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids[ranges(stops[word], n_ids)], pa.int32()))
-
-    def decode(self, ids: Iterable[int]) -> str:
+        texts = pc.fill_null(texts, "")
+        if self.normalizes:
+            texts = pa.array([self.model.normalize(t) if t else "" for t in texts.to_pylist()], pa.string())
+        elif self.adds_space:
+            texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
+        texts = pc.replace_substring(texts, SPACE, " ")
+        offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[: offsets[-1]]
+        cuts = data == ord(" ")
+        cuts[1:] &= ~cuts[:-1]
+        if self.crossing:
+            cuts[:] = False
+        cuts[offsets[:-1][np.diff(offsets) > 0]] = True
+        starts = np.append(np.flatnonzero(cuts), len(data)).astype(np.int32)
+        words = pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)]).dictionary_encode()
+        ids, counts = self._encode_words(words.dictionary)
+        first, word = np.cumsum(counts) - counts, words.indices.to_numpy()
+        n_ids = counts[word]
+        of_text = np.append(0, np.cumsum(n_ids))[np.searchsorted(starts, offsets)]
+        return pa.ListArray.from_arrays(pa.array(of_text, pa.int32()), pa.array(ids[ranges(first[word], n_ids)], pa.int32()))
+
+    def decode_one(self, ids: Iterable[int]) -> str:
         """The text of the ids; each byte that is not part of a UTF-8 character becomes U+FFFD."""
         text = "".join(map(self.surfaces.__getitem__, ids))
         if self.adds_space and text.lstrip(_CONTROL)[:1] == " ":
             text = text.replace(" ", "", 1)
-        if not text.isascii():
-            text = _MARKED.sub(lambda m: bytes(ord(c) - _BYTES for c in m[0]).decode("utf-8", "one-by-one"), text)
-            text = text.replace(_UNKNOWN, " \u2047 ").replace(_CONTROL, "")
-        return text
+        text = _MARKED.sub(lambda m: bytes(ord(c) - _BYTES for c in m[0]).decode("utf-8", "one-by-one"), text)
+        return text.replace(_UNKNOWN, " \u2047 ").replace(_CONTROL, "")
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids (null: empty)."""
+        ids = pa.ListArray.from_arrays(np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0))).astype(np.int32), ids.flatten())
+        offsets, flat = ids.offsets.to_numpy(), ids.values
+        surfaces = pa.ListArray.from_arrays(ids.offsets, self.written.take(flat))
+        texts = pc.binary_join(surfaces, b"").cast(pa.string())
+        if self.adds_space:
+            texts = pc.if_else(pc.starts_with(texts, " "), pc.replace_substring(texts, " ", "", max_replacements=1), texts)
+        special = np.unique(np.searchsorted(offsets, np.flatnonzero(self.special[flat.to_numpy()]), "right") - 1)
+        if len(special):
+            mask = np.zeros(len(ids), bool)
+            mask[special] = True
+            texts = pc.replace_with_mask(texts, pa.array(mask), pa.array([self.decode_one(ids[k].values.to_numpy().tolist()) for k in special.tolist()], pa.string()))
+        return texts
 
 
 _codecs: dict[bytes, PieceCodec] = {}
@@ -284,12 +371,13 @@ def piece_functions(spark: SparkSession, model_file: str) -> tuple[Callable[[Col
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         codec = _codec(model.value)
-        parts = [codec.encode(part.column(0).to_pylist()) for part in small_batches([pa.record_batch([texts], ["text"])], 0, 4 << 20)]
+        parts = [codec.encode(part.column(0)) for part in small_batches([pa.record_batch([texts], ["text"])], 0, PART_BYTES)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         codec = _codec(model.value)
-        return pa.array([codec.decode(x.values.to_pylist() if x.is_valid else []) for x in ids], pa.string())
+        parts = [codec.decode(ids[k : k + PART_ROWS]) for k in range(0, len(ids), PART_ROWS)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return encode, decode

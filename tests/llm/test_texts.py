@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+import pyarrow as pa
 import sentencepiece
 
 from eventide.llm.chats import format_conversations, guard, read_conversations, unguard
@@ -128,13 +129,13 @@ def test_pieces_match_the_library(piece_file):
     model = sentencepiece.SentencePieceProcessor(model_file=piece_file)
     rng = random.Random(4)
     letters = "  aaaab th eeee ing erst\n\t▁é漢😀\x00<s></s>01.,!?*'\"A ZQq ñ\u0301"
-    texts = [t or "" for t in ODD_TEXTS] + ["".join(rng.choice(letters) for _ in range(rng.randint(0, 40))) for _ in range(3000)]
+    texts = ODD_TEXTS + ["".join(rng.choice(letters) for _ in range(rng.randint(0, 40))) for _ in range(3000)]
     texts += ["".join(rng.choice("ehinorst漢") for _ in range(n)) for n in range(40, 160)]
-    for text, ids in zip(texts, codec.encode(texts).to_pylist()):
-        assert ids == model.encode(text) and codec.decode(ids) == model.decode(ids)
-    for _ in range(1000):
-        ids = [rng.randrange(400 if rng.random() < 0.5 else 32000) for _ in range(rng.randrange(12))]
-        assert codec.decode(ids) == model.decode(ids)
+    ids = codec.encode(pa.array(texts, pa.string()))
+    assert ids.to_pylist() == [model.encode(t or "") for t in texts]
+    assert codec.decode(ids).to_pylist() == [model.decode(k) for k in ids.to_pylist()]
+    lists = [[rng.randrange(400 if rng.random() < 0.5 else 32000) for _ in range(rng.randrange(12))] for _ in range(1000)]
+    assert codec.decode(pa.array([None, *lists], pa.list_(pa.int32()))).to_pylist() == ["", *(model.decode(k) for k in lists)]
 
 
 def test_piece_columns(spark, piece_file):

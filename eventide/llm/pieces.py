@@ -129,8 +129,9 @@ class PieceCodec:
         self.crossing = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids)
         self.adds_space = self.model.normalize("a") == f"{SPACE}a"
         self.normalizes = self.model.normalize(_UNCHANGED) != (SPACE * self.adds_space + _UNCHANGED).replace(" ", SPACE)
-        # Surfaces as bytes; texts with ids that have none are put together one by one.
-        self.special = np.array(["\ud800" <= surface[0] <= "\udcff" and not _BYTES <= ord(surface) < _BYTES + 0x80 for surface in self.surfaces])
+        # Surfaces as bytes; texts with ids that have none, or with a space as a byte, are put together one by one.
+        ascii_bytes = {chr(_BYTES + b) for b in range(0x80) if b != ord(" ")}
+        self.special = np.array(["\ud800" <= surface[0] <= "\udcff" and surface not in ascii_bytes for surface in self.surfaces])
         plain = ["" if own else chr(ord(x) - _BYTES) if _MARKED.match(x) else x for x, own in zip(self.surfaces, self.special)]
         self.written = pa.array(plain, pa.string()).cast(pa.binary())
         characters = sorted((" " if p == SPACE else p, k) for p, k in self.ids.items() if len(p) == 1)

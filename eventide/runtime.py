@@ -29,3 +29,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/eventide/{purpose}-{uuid.uuid4().hex}"
+
+
+def completed_parts(spark: SparkSession, folder: str, name: str) -> list[int]:
+    """The numbers ``k`` of all sub-folders ``name=k`` whose write has finished, in order."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(int(mark.getPath().getParent().getName().split("=")[1]) for mark in found or [])
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file in any file system that Spark reaches."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).open(path)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()

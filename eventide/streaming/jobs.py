@@ -13,20 +13,21 @@ time, state partitions, no-data batches) do not leak into the caller's.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventide.functions.timecalc import MICROS_PER_SECOND
+from eventide.runtime import completed_parts, read_small_file
 from eventide.operators import enrich, sessions as sess, store
 from eventide.sources import csv as csvsrc
 from eventide.sources.files import COMPANY_EVENT_FILE_SCHEMA, USER_EVENT_FILE_SCHEMA, paced_file_stream
 from eventide.streaming.stateful import (
     gap_session_state,
-    late_split_state,
     session_fragment_state,
     timer_session_state,
 )
@@ -37,7 +38,7 @@ WATERMARK_DELAY = "1 second"
 SESSION_OUTPUT = "user_id STRING, first_event_time TIMESTAMP, last_event_time TIMESTAMP, number_events BIGINT"
 GAP_STATE = "firsts ARRAY<BIGINT>, lasts ARRAY<BIGINT>, counts ARRAY<BIGINT>"
 TIMER_STATE = "first_us BIGINT, last_us BIGINT, n BIGINT, timer_ms BIGINT"
-LATE_OUTPUT = "event_id BIGINT, file_no INT, user_id STRING, event_time TIMESTAMP, is_late BOOLEAN, watermark TIMESTAMP"
+LANDED_ROWS = "event_id BIGINT, file_no INT, user_id STRING, event_time TIMESTAMP, watermark TIMESTAMP, watermark_before TIMESTAMP, batch_id BIGINT, is_late BOOLEAN"
 LATE_COLUMNS = ["event_id", "file_no", "user_id", "event_time"]
 JOIN_COLUMNS = ["event_id", "user_id", "event_time", "company_id", "file_no", "id", "size"]
 
@@ -64,6 +65,9 @@ def stream_session(
     child.conf.set("spark.sql.session.timeZone", "UTC")
     if state_partitions:
         child.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
+    if state_partitions == 1:
+        # Compiling a batch's plan would take longer than running it on so few rows.
+        child.conf.set("spark.sql.codegen.wholeStage", "false")
     child.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "true" if no_data_batches else "false")
     if large_state:
         child.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
@@ -102,6 +106,21 @@ def gap_session_stream(events: DataFrame, gap_seconds: float = GAP_SECONDS, dela
     )
 
 
+def _closed_at(watermark_us: int, gap_us: int) -> Callable[[DataFrame, DataFrame | None], DataFrame]:
+    def sessions(rows: DataFrame, open_before: DataFrame | None) -> DataFrame:
+        us = F.unix_micros("event_time")
+        # Rows of one user within a gap's length are one piece of a session, however many they are.
+        piece = F.floor(us / F.lit(gap_us))
+        blocks = rows.groupBy("user_id", piece.alias("_piece")).agg(F.min(us).alias("_s"), F.max(us).alias("_e"), F.count(F.lit(1)).alias("_n")).drop("_piece")
+        if open_before is not None:
+            blocks = blocks.unionByName(open_before.select(
+                "user_id", F.unix_micros("first_event_time").alias("_s"), F.unix_micros("last_event_time").alias("_e"), F.col("number_events").alias("_n")))
+        chained = store.chain_intervals(blocks.withColumn("_st", F.lit(False)), "user_id", gap_us / MICROS_PER_SECOND).drop("from_store")
+        return chained.withColumn("closed", F.unix_micros("last_event_time") + F.lit(gap_us) <= F.lit(watermark_us))
+
+    return sessions
+
+
 def run_gap_sessions(
     spark: SparkSession,
     source: str,
@@ -112,36 +131,42 @@ def run_gap_sessions(
     state_partitions: int | None = None,
     file_format: str = "parquet",
 ) -> StreamingQuery:
-    """Sessionize the landed user event files into ``output`` (Parquet)."""
-    s = stream_session(spark, state_partitions)
-    events = paced_file_stream(s, source, USER_EVENT_FILE_SCHEMA, file_format)
-    writer = (
-        gap_session_stream(events, gap_seconds, delay)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-    )
-    return run_until_caught_up(writer.start())
+    """Sessionize the landed user event files into ``output`` (Parquet).
 
+    Each file is one micro-batch, which lands the rows that its watermark lets
+    pass. When all files are taken, their rows and the sessions left open by the
+    last run are chained at once: what the last file's watermark closes is
+    written, the rest stays in the checkpoint; see ``open_sessions``."""
+    query = run_late_split(spark, source, f"{checkpoint}/rows", checkpoint, delay, state_partitions, file_format)
+    gap_us = int(round(gap_seconds * MICROS_PER_SECOND))
+    _settle(spark, output, checkpoint, lambda watermark_ms: _closed_at(watermark_ms * 1000, gap_us))
+    return query
 
-def open_gap_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The sessions still open in a gap-session job's state, read from its
-    checkpoint with Spark's state store reader."""
-    state = spark.read.format("statestore").load(checkpoint)
-    rows = state.select(
-        F.col("key.user_id").alias("user_id"),
-        F.explode(
-            F.arrays_zip("value.groupState.firsts", "value.groupState.lasts", "value.groupState.counts")
-        ).alias("_s"),
-    )
-    return rows.select(
-        "user_id",
-        F.timestamp_micros(F.col("_s.firsts")).alias("first_event_time"),
-        F.timestamp_micros(F.col("_s.lasts")).alias("last_event_time"),
-        F.col("_s.counts").cast("bigint").alias("number_events"),
-    )
+
+def _settle(spark: SparkSession, output: str, checkpoint: str, merge_at: Callable[[int], Callable[[DataFrame, DataFrame | None], DataFrame]]) -> None:
+    """Merge the rows landed since the last time with the sessions left open then.
+
+    ``merge_at(watermark_ms)`` gives the function that does it; its result has a
+    column ``closed``. Closed sessions go to the part of ``output`` named for the
+    batch up to which everything was settled before, so a run repeated after a
+    failure replaces its own files. The open ones, written last, complete the step."""
+    landed, settled = completed_parts(spark, f"{checkpoint}/rows", "batch_id"), completed_parts(spark, f"{checkpoint}/open", "upto")
+    before = settled[-1] if settled else -1
+    if not landed or landed[-1] <= before:
+        return
+    rows = landed_rows(spark, f"{checkpoint}/rows").where((F.col("batch_id") > before) & ~F.col("is_late"))
+    open_before = spark.read.parquet(f"{checkpoint}/open/upto={before}") if settled else None
+    sessions = merge_at(batch_watermark(spark, checkpoint, landed[-1]))(rows, open_before).persist()
+    closed = sessions.where("closed").select("user_id", "first_event_time", "last_event_time", "number_events")
+    closed.write.mode("overwrite").parquet(f"{output}/after={before}")
+    sessions.where("NOT closed").drop("closed").write.mode("overwrite").parquet(f"{checkpoint}/open/upto={landed[-1]}")
+    sessions.unpersist()
+
+
+def open_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The sessions that a gap or timer job has left open, read from its checkpoint."""
+    last = completed_parts(spark, f"{checkpoint}/open", "upto")[-1]
+    return spark.read.parquet(f"{checkpoint}/open/upto={last}").select("user_id", "first_event_time", "last_event_time", "number_events")
 
 
 # --- file-by-file session table ---------------------------------------------
@@ -259,6 +284,26 @@ def timer_session_stream(events: DataFrame, timeout_seconds: float = GAP_SECONDS
     )
 
 
+def _fired_at(watermark_ms: int, timeout_ms: int) -> Callable[[DataFrame, DataFrame | None], DataFrame]:
+    def sessions(rows: DataFrame, open_before: DataFrame | None) -> DataFrame:
+        own = F.coalesce(F.unix_millis("watermark"), F.lit(0))
+        seen = rows.groupBy("user_id", "batch_id").agg(
+            F.min("event_time").alias("first_event_time"), F.max("event_time").alias("last_event_time"), F.count(F.lit(1)).alias("number_events"),
+            F.max(own).alias("set_at"), F.max(F.coalesce(F.unix_millis("watermark_before"), F.lit(0))).alias("quiet_until"))
+        if open_before is not None:
+            seen = seen.unionByName(open_before, allowMissingColumns=True)
+        by_user = Window.partitionBy("user_id").orderBy("batch_id")
+        # Watermarks never fall: a timer fires if the last batch before the user's next rows is past it.
+        fires = F.coalesce(F.lead("quiet_until").over(by_user), F.lit(watermark_ms)) > F.col("set_at") + F.lit(timeout_ms)
+        seen = seen.withColumn("fires", fires.cast("int"))
+        earlier = by_user.rowsBetween(Window.unboundedPreceding, -1)
+        return seen.withColumn("run", F.coalesce(F.sum("fires").over(earlier), F.lit(0))).groupBy("user_id", "run").agg(
+            F.min("first_event_time").alias("first_event_time"), F.max("last_event_time").alias("last_event_time"), F.sum("number_events").alias("number_events"),
+            F.max("batch_id").alias("batch_id"), F.max("set_at").alias("set_at"), (F.max("fires") == 1).alias("closed")).drop("run")
+
+    return sessions
+
+
 def run_timer_sessions(
     spark: SparkSession,
     source: str,
@@ -269,19 +314,15 @@ def run_timer_sessions(
     state_partitions: int | None = None,
     file_format: str = "parquet",
 ) -> StreamingQuery:
-    """Run the timer-session job. Batches run only when files land, so a
-    user's new rows are always folded in before their timer can fire."""
-    s = stream_session(spark, state_partitions, no_data_batches=False)
-    events = paced_file_stream(s, source, USER_EVENT_FILE_SCHEMA, file_format)
-    writer = (
-        timer_session_stream(events, timeout_seconds, delay)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-    )
-    return run_until_caught_up(writer.start())
+    """Land the sessions that ``timer_session_stream`` describes in ``output``.
+
+    Each file is one micro-batch, which lands its rows with the batch's watermark
+    and marks those that it rejects (``late_rows`` of ``checkpoint``/rows). When all
+    files are taken, the timers of all batches are worked out at once from these
+    watermarks; states that have not fired stay in the checkpoint."""
+    query = run_late_split(spark, source, f"{checkpoint}/rows", checkpoint, delay, state_partitions, file_format)
+    _settle(spark, output, checkpoint, lambda watermark_ms: _fired_at(watermark_ms, int(round(timeout_seconds * 1000))))
+    return query
 
 
 # --- landed CSV files ---------------------------------------------------------
@@ -299,51 +340,56 @@ def run_csv_ingest(spark: SparkSession, source: str, feed: str, output: str, che
 # --- late rows ----------------------------------------------------------------
 
 
-def late_split_stream(events: DataFrame, delay: str = WATERMARK_DELAY, spread: int = 64) -> DataFrame:
-    """Timed rows marked ``is_late`` when at or below the current watermark,
-    with that ``watermark``. Rows are spread over ``spread`` groups by a hash
-    of their id, so no group holds a whole batch."""
-    timed = events.where(F.col("event_time").isNotNull()).select(*LATE_COLUMNS)
-    group = F.pmod(F.xxhash64("event_id", "file_no"), F.lit(spread))
-    return (
-        timed.withColumn("_spread", group)
-        .withWatermark("event_time", delay)
-        .groupBy("_spread")
-        .applyInPandasWithState(late_split_state(), LATE_OUTPUT, "unused BIGINT", "append", GroupStateTimeout.NoTimeout)
-    )
+def batch_watermark(spark: SparkSession, checkpoint: str, batch_id: int) -> int:
+    """The watermark (milliseconds since 1970; 0: none yet) a micro-batch runs
+    under, as the stream's own log of started batches has it."""
+    if batch_id < 0:
+        return 0
+    return json.loads(read_small_file(spark, f"{checkpoint}/offsets/{batch_id}").splitlines()[1])["batchWatermarkMs"]
 
 
 def run_late_split(
     spark: SparkSession,
     source: str,
-    kept_output: str,
-    late_output: str,
+    output: str,
     checkpoint: str,
     delay: str = WATERMARK_DELAY,
     state_partitions: int | None = None,
     file_format: str = "parquet",
 ) -> StreamingQuery:
-    """Drop late user events, landing the rejected ones in a side table with
-    the watermark that rejected them."""
+    """Part the timed user events into those in time and those behind the watermark.
+
+    Each landed file is one micro-batch. A row at or below the batch's watermark is
+    late; ``kept_rows`` and ``late_rows`` read the two sides of ``output``."""
     s = stream_session(spark, state_partitions)
     events = paced_file_stream(s, source, USER_EVENT_FILE_SCHEMA, file_format)
+    timed = events.where(F.col("event_time").isNotNull()).select(*LATE_COLUMNS).withWatermark("event_time", delay)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        batch.where(~F.col("is_late")).select(*LATE_COLUMNS).write.mode("overwrite").parquet(
-            batch_folder(kept_output, batch_id)
-        )
-        batch.where(F.col("is_late")).select(*LATE_COLUMNS, "watermark").write.mode("overwrite").parquet(
-            batch_folder(late_output, batch_id)
-        )
-        batch.unpersist()
+        own, before = (batch_watermark(spark, checkpoint, k) for k in (batch_id, batch_id - 1))
+        own, before = (F.timestamp_millis(F.lit(w)) if w else F.lit(None).cast("timestamp") for w in (own, before))
+        marked = batch.withColumn("watermark", own).withColumn("watermark_before", before)
+        marked = marked.withColumn("is_late", F.coalesce(F.col("event_time") <= own, F.lit(False)))
+        marked.write.mode("overwrite").partitionBy("is_late").parquet(batch_folder(output, batch_id))
 
-    writer = late_split_stream(events, delay).writeStream.foreachBatch(sink).option(
-        "checkpointLocation", checkpoint
-    ).trigger(availableNow=True)
+    writer = timed.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True)
     return run_until_caught_up(writer.start())
 
 
+def landed_rows(spark: SparkSession, output: str) -> DataFrame:
+    """All rows of ``run_late_split`` with ``is_late`` and the watermarks of their batch and of the one before."""
+    return spark.read.schema(LANDED_ROWS).parquet(output)
+
+
+def kept_rows(spark: SparkSession, output: str) -> DataFrame:
+    return landed_rows(spark, output).where(~F.col("is_late")).select(*LATE_COLUMNS)
+
+
+def late_rows(spark: SparkSession, output: str) -> DataFrame:
+    """The rejected rows, each with the watermark that rejected it."""
+    return landed_rows(spark, output).where("is_late").select(*LATE_COLUMNS, "watermark")
+
+
 # --- per-batch jobs -----------------------------------------------------------
 
 
@@ -367,6 +413,8 @@ def run_backfill_sessions(
     events = paced_file_stream(s, source, USER_EVENT_FILE_SCHEMA, file_format)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        if partitions == 1:
+            batch = batch.coalesce(1)  # which spares the shuffles
         pieces = sess.gap_sessions_in_batch(batch, keys=("file_no", clock, "user_id"), gap_seconds=gap_seconds)
         expired = pieces.where(F.unix_micros("last_event_time") + F.lit(gap_us) <= F.unix_micros(clock))
         expired.select("file_no", "user_id", "first_event_time", "last_event_time", "number_events").write.mode(

@@ -186,32 +186,6 @@ def timer_session_state(timeout_ms: int, key_names: list[str]):
     return fn
 
 
-LATE_SPLIT_COLUMNS = ["event_id", "file_no", "user_id", "event_time", "is_late", "watermark"]
-
-
-def late_split_state():
-    """Pass-through state function that marks rows at or below the current
-    watermark as late and stamps each row with that watermark (NULL while
-    there is none, in the first micro-batch). It keeps no state."""
-
-    def fn(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        wm_ms = state.getCurrentWatermarkMs()
-        for frame in frames:
-            if frame.empty:
-                continue
-            us = _micros(frame["event_time"])
-            out = frame[["event_id", "file_no", "user_id", "event_time"]].copy()
-            if wm_ms > 0:
-                out["is_late"] = us <= wm_ms * US_PER_MS
-                out["watermark"] = np.full(len(frame), wm_ms * US_PER_MS, dtype="int64").astype("datetime64[us]")
-            else:
-                out["is_late"] = False
-                out["watermark"] = np.full(len(frame), np.datetime64("NaT"), dtype="datetime64[us]")
-            yield out[LATE_SPLIT_COLUMNS]
-
-    return fn
-
-
 def merge_fragments(
     starts: np.ndarray, ends: np.ndarray, counts: np.ndarray, files: np.ndarray, gap_us: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -6,8 +6,10 @@ modification times because a file stream takes them in that order."""
 import datetime as dt
 import glob
 import os
+import random
 import time
 
+from eventide.sources.files import USER_EVENT_FILE_SCHEMA, paced_file_stream
 from eventide.streaming import jobs
 from helpers import EVENT_SCHEMA, at, bag, events
 
@@ -27,13 +29,13 @@ def land(spark, folder, batches, start=0):
 def _sessions(spark, scratch, batches, delay="1 second", gap=5.0):
     src = land(spark, scratch + "/in", batches)
     jobs.run_gap_sessions(spark, src, scratch + "/out", scratch + "/ck", gap_seconds=gap, delay=delay, state_partitions=2)
-    return spark.read.parquet(scratch + "/out")
+    return spark.read.parquet(scratch + "/out").drop("after")
 
 
 def test_emits_only_closed_sessions(spark, scratch):
     out = _sessions(spark, scratch, [[(1, "a", 0.0), (2, "b", 0.001), (3, "z", 6.0)], []])
     assert bag(out.collect()) == bag([("a", at(0), at(0), 1)])
-    open_rows = bag(jobs.open_gap_sessions(spark, scratch + "/ck").collect())
+    open_rows = bag(jobs.open_sessions(spark, scratch + "/ck").collect())
     assert open_rows == bag([("b", at(0.001), at(0.001), 1), ("z", at(6), at(6), 1)])
 
 
@@ -53,11 +55,39 @@ def test_late_rows_dropped_at_current_watermark(spark, scratch):
 def test_timer_sessions_fire_once(spark, scratch):
     src = land(spark, scratch + "/in", [[(1, "a", 0.0), (2, "a", 60.0)], [(3, "z", 100.0)], [(4, "z", 200.0)], []])
     jobs.run_timer_sessions(spark, src, scratch + "/out", scratch + "/ck", state_partitions=2)
-    got = bag(spark.read.parquet(scratch + "/out").collect())
+    got = bag(spark.read.parquet(scratch + "/out").drop("after").collect())
     # The first batch runs at watermark 0, so a's timer lies in 1970 and fires in the next batch.
     assert got == bag([("a", at(0), at(60), 2), ("z", at(100), at(200), 2)])
 
 
+def test_timer_sessions_restart_equals_state_function(spark, scratch):
+    rng = random.Random(8)
+    # Made-up files of ten users over ten minutes, some rows late, and an empty file to close.
+    batches = [[(40 * k + i, rng.choice("abcdefghij"), 30.0 * k + rng.choice([rng.uniform(0, 30), -40.0])) for i in range(rng.randint(1, 12))] for k in range(10)] + [[]]
+    src = land(spark, scratch + "/one/in", batches)
+    stream = jobs.stream_session(spark, 2, no_data_batches=False)
+    rows = paced_file_stream(stream, src, USER_EVENT_FILE_SCHEMA)
+    writer = jobs.timer_session_stream(rows).writeStream.format("parquet").option("path", scratch + "/one/out").option("checkpointLocation", scratch + "/one/ck")
+    jobs.run_until_caught_up(writer.trigger(availableNow=True).start())
+    for part in (slice(0, 4), slice(4, 11)):
+        src = land(spark, scratch + "/two/in", batches[part], start=part.start)
+        jobs.run_timer_sessions(spark, src, scratch + "/two/out", scratch + "/two/ck", state_partitions=1)
+    whole = bag(spark.read.parquet(scratch + "/one/out").collect())
+    assert len(whole) > 10 and bag(spark.read.parquet(scratch + "/two/out").drop("after").collect()) == whole
+    assert jobs.late_rows(spark, scratch + "/two/ck/rows").count() > 0
+
+
+def test_gap_sessions_equal_state_function(spark, scratch):
+    rng = random.Random(9)
+    batches = [[(40 * k + i, rng.choice(["a", "b", None]), 20.0 * k + round(rng.uniform(-5, 20), 1)) for i in range(12)] for k in range(6)] + [[]]
+    src = land(spark, scratch + "/in", batches)
+    stream = jobs.stream_session(spark, 2)
+    writer = jobs.gap_session_stream(paced_file_stream(stream, src, USER_EVENT_FILE_SCHEMA), delay="3 seconds").writeStream.format("parquet")
+    jobs.run_until_caught_up(writer.option("path", scratch + "/out").option("checkpointLocation", scratch + "/ck").trigger(availableNow=True).start())
+    jobs.run_gap_sessions(spark, src, scratch + "/out2", scratch + "/ck2", delay="3 seconds", state_partitions=1)
+    assert bag(spark.read.parquet(scratch + "/out2").drop("after").collect()) == bag(spark.read.parquet(scratch + "/out").collect())
+
+
 def test_restart_neither_loses_nor_repeats(spark, scratch):
     batches = [[(1, "a", 0.0), (2, "b", 1.0)], [(3, "a", 3.0)], [(4, "a", 20.0), (5, "b", 30.0)], [(6, "c", 90.0)], []]
     whole = _sessions(spark, scratch + "/one", batches)
@@ -65,14 +95,14 @@ def test_restart_neither_loses_nor_repeats(spark, scratch):
     jobs.run_gap_sessions(spark, first, scratch + "/two/out", scratch + "/two/ck", state_partitions=2)
     land(spark, scratch + "/two/in", batches[2:], start=2)
     jobs.run_gap_sessions(spark, first, scratch + "/two/out", scratch + "/two/ck", state_partitions=2)
-    assert bag(spark.read.parquet(scratch + "/two/out").collect()) == bag(whole.collect())
+    assert bag(spark.read.parquet(scratch + "/two/out").drop("after").collect()) == bag(whole.collect())
 
 
 def test_late_split_and_counts(spark, scratch):
     src = land(spark, scratch + "/in", [[(1, "x", 100.0), (1, "x", 100.0)], [(2, "p", 10.0), (3, "x", 200.0)], [(4, "q", 99.0)]])
-    jobs.run_late_split(spark, src, scratch + "/kept", scratch + "/late", scratch + "/ck", state_partitions=2)
-    kept = sorted(r.event_id for r in spark.read.parquet(scratch + "/kept").collect())
-    late = sorted((r.event_id, r.watermark) for r in spark.read.parquet(scratch + "/late").collect())
+    jobs.run_late_split(spark, src, scratch + "/rows", scratch + "/ck", state_partitions=2)
+    kept = sorted(r.event_id for r in jobs.kept_rows(spark, scratch + "/rows").collect())
+    late = sorted((r.event_id, r.watermark) for r in jobs.late_rows(spark, scratch + "/rows").collect())
     assert kept == [1, 1, 3]
     assert late == [(2, at(99)), (4, at(199))]
     jobs.run_row_counts(spark, src, scratch + "/counts", scratch + "/ck2")

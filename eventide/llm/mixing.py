@@ -109,21 +109,23 @@ def mixed_sizes(docs: DataFrame, weights: Sequence[float], **options) -> DataFra
 
 def mix_documents(docs: DataFrame, weights: Sequence[float], **options) -> DataFrame:
     """The mixed rows themselves, with the columns of ``docs``: each row as often
-    as the mix takes it, and the last words short where a target is reached."""
+    as the mix takes it, and the last words short where a target is reached.
+
+    A null or blank text has no words and counts for nothing; it stays as often as
+    whole repetitions are taken of its source. Repeated rows are each taken as often
+    as the others, and an empty table gives an empty mix."""
     id_col, text_col, source_col = (options.get(k, v) for k, v in (("id_col", "doc_id"), ("text_col", "text"), ("source_col", "source")))
     _, plan = mix_plan(docs, weights, **options)
-    plan = plan.select(F.struct("source", "copies", "cut", "cut_words", "cut_size").alias("_plan"))
-    drawn = docs.join(plan, F.col(source_col).eqNullSafe(F.col("_plan.source")))
-    facts = F.struct(
-        F.xxhash64(F.lit(options.get("seed", 17)), F.col(id_col), F.col(text_col)).alias("draw"),
-        "_plan.copies", "_plan.cut", "_plan.cut_words", "_plan.cut_size")
-    drawn = drawn.withColumn("_row", facts).drop("_plan")
-    r = F.col("_row")
-    partial = F.when(r["draw"] == r["cut"], F.floor(word_count(F.col(text_col)) * r["cut_words"] / r["cut_size"])).otherwise(0)
-    whole = r["copies"] + F.when(r["draw"] < r["cut"], 1).otherwise(0)
+    # The columns of docs stay in a struct, so none of them can clash with those used here.
+    drawn = docs.select(F.struct("*").alias("row"), F.col(source_col).alias("own_source"), F.xxhash64(F.lit(options.get("seed", 17)), F.col(id_col), F.col(text_col)).alias("draw"))
+    drawn = drawn.join(plan, F.col("own_source").eqNullSafe(F.col("source")))
+    text = F.col("row")[text_col]
+    partial = F.when(F.col("draw") == F.col("cut"), F.floor(word_count(text) * F.col("cut_words") / F.col("cut_size"))).otherwise(0)
+    whole = F.col("copies") + F.when(F.col("draw") < F.col("cut"), 1).otherwise(0)
     counts = F.concat(F.array_repeat(F.lit(-1).cast("long"), whole.cast("int")), F.when(partial > 0, F.array(partial.cast("long"))).otherwise(F.array().cast("array<long>")))
-    copies = drawn.select(*docs.columns, F.explode(counts).alias("_words"))
+    copies = drawn.select("row", F.explode(counts).alias("words"))
     # Cut between words: each piece is a word with the white space before it.
-    pieces = F.split(F.col(text_col), r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    first = F.array_join(F.slice(pieces, 1, F.greatest(F.col("_words"), F.lit(0)).cast("int")), "")
-    return copies.withColumn(text_col, F.when(F.col("_words") < 0, F.col(text_col)).otherwise(first)).select(*docs.columns)
+    pieces = F.split(text, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    first = F.array_join(F.slice(pieces, 1, F.greatest(F.col("words"), F.lit(0)).cast("int")), "")
+    mixed = F.when(F.col("words") < 0, text).otherwise(first)
+    return copies.select(*[(mixed if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])

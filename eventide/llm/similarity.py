@@ -309,8 +309,9 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     chosen = best.select(F.col("best.row_hash").alias("row_hash")).unionByName(rows.where("n = 0").select("row_hash").distinct())
     # Exact repetitions of a chosen row share its hash: all but one of them go.
     repeated = rows.where("n > 0").groupBy("row_hash").agg(F.count("*").alias("copies"))
-    chosen = _stored(chosen.join(repeated, "row_hash", "left").select(F.col("row_hash").alias("_row_hash"), (F.coalesce("copies", F.lit(1)) > 1).alias("_repeated")), "chosen")
-    kept = docs.withColumn("_row_hash", F.xxhash64(id_col, text_col)).join(_small(chosen), "_row_hash")
-    order = Window.partitionBy("_row_hash").orderBy(F.lit(0))
-    once = kept.where("_repeated").withColumn("_place", F.row_number().over(order)).where("_place = 1")
-    return kept.where("NOT _repeated").select(*docs.columns).unionByName(once.select(*docs.columns))
+    chosen = _stored(chosen.join(repeated, "row_hash", "left").select("row_hash", (F.coalesce("copies", F.lit(1)) > 1).alias("repeated")), "chosen")
+    # The columns of docs stay in a struct, so none of them can clash with those used here.
+    kept = docs.select(F.struct("*").alias("row"), F.xxhash64(id_col, text_col).alias("row_hash")).join(_small(chosen), "row_hash")
+    order = Window.partitionBy("row_hash").orderBy(F.lit(0))
+    once = kept.where("repeated").withColumn("place", F.row_number().over(order)).where("place = 1")
+    return kept.where("NOT repeated").select("row.*").unionByName(once.select("row.*"))

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from eventide.llm.components import connected_components
+from eventide.llm.mixing import mix_documents
 from eventide.llm.shingles import set_digest, shingle_sets
 from eventide.llm.similarity import drop_near_duplicates, near_duplicate_groups
 
@@ -65,6 +66,18 @@ def test_one_row_of_each_group_stays(spark):
     assert {i for i, t in kept if shingles(t) and i is not None} <= {c for _, _, c in groups}
 
 
+def test_columns_of_any_name_stay(spark):
+    names = ["row", "row_hash", "repeated", "place", "_row_hash", "_repeated", "_place", "words", "copies", "cut", "draw", "_row", "_words", "_plan", "size"]
+    rows = [(k, text, "s", *(f"{name}{k}" for name in names)) for k, text in enumerate(["a b c d e f", "A b c d e f", "", None, "other words"])]
+    docs = spark.createDataFrame([*rows, rows[4]], f"doc_id long, text string, source string, {', '.join(f'{name} string' for name in names)}")
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[2], rows[3], rows[4]]
+    mixed = mix_documents(docs, (1,), total_share=2.0)
+    assert mixed.columns == docs.columns
+    assert sorted(map(tuple, mixed.collect()), key=str) == sorted([*rows, rows[4]] * 2, key=str)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicate_groups(docs).collect() == []

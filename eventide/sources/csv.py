@@ -8,8 +8,9 @@ reading accepts dates alone and other text that is not a time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from eventide.functions.timeparse import parse_event_time, strip_quotes
 from eventide.sinks.writers import TIMESTAMP_FORMAT
@@ -25,15 +26,19 @@ FEED_COLUMNS = {
 }
 
 
-def _text_schema(columns: list[str]) -> str:
-    return ", ".join(f"{c} STRING" for c in columns)
+def _raw_rows(reader: DataFrameReader | DataStreamReader, path: str, columns: list[str], file_name: Column | None) -> DataFrame:
+    """The fields of all lines but the first of every file, as text.
 
-
-def _raw_reader(spark: SparkSession, streaming: bool):
-    reader = spark.readStream if streaming else spark.read
-    # Quoting is switched off so fields split on every comma; enclosing quotes
-    # are removed per field afterwards.
-    return reader.option("header", True).option("sep", ",").option("quote", "").option("mode", "PERMISSIVE")
+    Lines end at line feeds only, and the first is told by its place, not by what
+    it holds. Spark's CSV reader can do neither, so a file is read whole (it must
+    stay below 2 GB) and cut here. Fields are split on every comma; enclosing
+    quotes are removed afterwards."""
+    files = reader.text(path, wholetext=True)
+    kept = [file_name.alias("file_name")] if file_name is not None else []
+    lines = F.filter(F.split("value", "\n"), lambda line, place: (place > 0) & (line != ""))
+    fields = F.split("line", ",")
+    rows = files.select(F.explode(lines).alias("line"), *kept)
+    return rows.select(*[F.get(fields, k).alias(c) for k, c in enumerate(columns)], *[c for c in rows.columns if c != "line"])
 
 
 def _typed(raw: DataFrame, columns: list[str]) -> DataFrame:
@@ -50,17 +55,14 @@ def _typed(raw: DataFrame, columns: list[str]) -> DataFrame:
 def read_feed(spark: SparkSession, path: str, feed: str, with_file_name: bool = False) -> DataFrame:
     """Landed CSV files of a feed as typed rows (``event_time`` TIMESTAMP, UTC).
 
-    Line 0 of every file is skipped as a header whatever it holds, blank lines
+    Line 0 of every file is skipped as a header whatever it holds, empty lines
     are skipped, missing or empty fields are NULL and extra fields ignored."""
     columns = FEED_COLUMNS[feed]
-    raw = _raw_reader(spark, streaming=False).schema(_text_schema(columns)).csv(path)
-    if with_file_name:
-        raw = raw.withColumn("_file", F.col("_metadata.file_path"))
-    return _typed(raw, columns)
+    return _typed(_raw_rows(spark.read, path, columns, _file_name(feed) if with_file_name else None), columns)
 
 
-def _file_name(feed: str, path: Column) -> Column:
-    return F.concat(F.lit(f"{feed}/"), F.substring_index(path, "/", -1))
+def _file_name(feed: str) -> Column:
+    return F.concat(F.lit(f"{feed}/"), F.substring_index("_metadata.file_path", "/", -1))
 
 
 def csv_stream_scan(
@@ -72,13 +74,10 @@ def csv_stream_scan(
     ``max_files_per_trigger`` paces the stream (1 takes one file per
     micro-batch); files are taken in modification-time order."""
     columns = FEED_COLUMNS[feed]
-    reader = _raw_reader(spark, streaming=True).schema(_text_schema(columns))
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    raw = reader.csv(path)
-    if with_file_name:
-        raw = raw.withColumn("file_name", _file_name(feed, F.col("_metadata.file_path")))
-    return _typed(raw, columns)
+    return _typed(_raw_rows(reader, path, columns, _file_name(feed) if with_file_name else None), columns)
 
 
 def csv_static_scan(spark: SparkSession, path: str, schema: str = COMPANY_SCHEMA) -> DataFrame:
@@ -98,6 +97,5 @@ def ingest_feed(spark: SparkSession, landing_root: str, feed: str, table_path: s
     with their file name (``<feed>/<file>``). Returns the written table."""
     root = landing_root.rstrip("/")
     rows = read_feed(spark, f"{root}/{feed}", feed, with_file_name=True)
-    named = rows.withColumn("file_name", _file_name(feed, F.col("_file"))).drop("_file")
-    named.select("file_name", *FEED_COLUMNS[feed]).write.mode("overwrite").parquet(table_path)
+    rows.select("file_name", *FEED_COLUMNS[feed]).write.mode("overwrite").parquet(table_path)
     return spark.read.parquet(table_path)

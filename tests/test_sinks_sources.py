@@ -59,3 +59,15 @@ def test_console_sink_runs_and_stops(spark, scratch):
     assert q.lastProgress["numInputRows"] == 6
     q.stop()
     assert not q.isActive
+
+
+def test_first_line_is_dropped_by_its_place(spark, scratch):
+    # Made-up files: a blank first line, a carriage return inside a line, and a line of spaces.
+    texts = {"a": "\n1,2025-03-03 01:00:00\n", "b": "user_id,event_time\n2\r3,2025-03-03 01:00:00\n\n", "c": "x\n  \n"}
+    os.makedirs(scratch + "/user_events")
+    for name, text in texts.items():
+        with open(f"{scratch}/user_events/{name}.csv", "w", newline="") as file:
+            file.write(text)
+    rows = csvsrc.read_feed(spark, scratch + "/user_events", "user_events", with_file_name=True).collect()
+    assert sorted((r.file_name, r.user_id, r.event_time is None) for r in rows) == [
+        ("user_events/a.csv", "1", False), ("user_events/b.csv", "2\r3", False), ("user_events/c.csv", "  ", True)]

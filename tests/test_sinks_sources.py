@@ -56,7 +56,7 @@ def test_console_sink_runs_and_stops(spark, scratch):
     _land_csv(scratch + "/in")
     q = console_sink(csvsrc.csv_stream_scan(spark, scratch + "/in", "user_events"), scratch + "/ck", numRows="5")
     q.processAllAvailable()
-    assert q.lastProgress["numInputRows"] == 6
+    assert q.lastProgress["sink"]["numOutputRows"] == 6
     q.stop()
     assert not q.isActive
 

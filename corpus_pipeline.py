@@ -3,6 +3,7 @@
 Every stage takes ``(spark, docs, folder)``: the documents its predecessor kept
 and the table folder. It returns a DataFrame that is written as Parquet and read
 again for the next stage, so a lost executor costs part of one stage at most.
+The stages set the session's Arrow batch size to suit long texts.
 """
 
 from __future__ import annotations
@@ -19,13 +20,24 @@ from eventide.llm.similarity import drop_near_duplicates
 from eventide.runtime import fresh_folder
 
 
+# Whole texts that Spark hands to a Python worker at a time. Its default of 10,000
+# rows is meant for short ones and would take hundreds of megabytes on each executor.
+TEXTS_AT_ONCE = 1000
+
+
+def _hand_over_few_texts(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_AT_ONCE))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that are probably toxic or poor."""
+    _hand_over_few_texts(spark)
     return keep_top_grade(docs, train_grade_model(docs, quality_ratings(spark, folder)))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each group of near duplicates."""
+    _hand_over_few_texts(spark)
     return drop_near_duplicates(docs)
 
 
@@ -36,6 +48,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Encodes the mixed documents: ``(doc_id, source, n_tokens, ids)``."""
+    _hand_over_few_texts(spark)
     encode, _ = piece_functions(spark, piece_model())
     encoded = docs.select("doc_id", "source", encode("text").alias("ids"))
     return encoded.select("doc_id", "source", F.size("ids").alias("n_tokens"), "ids")

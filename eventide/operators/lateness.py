@@ -107,6 +107,21 @@ def file_watermarks(
     )
 
 
+def mark_late(
+    events: DataFrame,
+    delay_seconds: float = DEFAULT_DELAY_SECONDS,
+    file_col: str = "file_no",
+    time: str = "event_time",
+    files_per_block: int = FILES_PER_BLOCK,
+    broadcast_max_files: int = BROADCAST_MAX_FILES,
+) -> DataFrame:
+    """The timed events with ``is_late``: whether the watermark of their file rejects them."""
+    watermark = _watermark("_prior", int(round(delay_seconds * 1000)))
+    marks = _per_file_marks(events, file_col, time, files_per_block).select(file_col, watermark.alias("_watermark"))
+    timed = events.where(F.col(time).isNotNull()).join(_bounded_broadcast(marks, broadcast_max_files), file_col)
+    return timed.withColumn("is_late", F.coalesce(F.col(time) <= F.col("_watermark"), F.lit(False))).drop("_watermark")
+
+
 # Candidate watermark delays in seconds, from none to one hour.
 CANDIDATE_DELAYS_SECONDS = (0.0, 1.0, 2.0, 5.0, 10.0, 30.0, 60.0, 300.0, 600.0, 1800.0, 3600.0)
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators import enrich, events as ev, lateness, session_stats as stats, sessions as sess, store
+from eventide.operators import corrections, enrich, events as ev, lateness, peaks, session_stats as stats, sessions as sess, store
 from eventide.runtime import fresh_folder
 from eventide.sinks.writers import TIMESTAMP_FORMAT, csv_sink
 from eventide.sources import csv as csvsrc, landing, tables
@@ -97,6 +97,11 @@ def late_rows_by_user(spark: SparkSession, folder: str) -> DataFrame:
     return lateness.late_rows_by_user(tables.user_events(spark, folder))
 
 
+def user_peak_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's busiest 60 seconds, which show load tests and bots."""
+    return peaks.busiest_spans(tables.user_events(spark, folder))
+
+
 def out_of_order_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Events older than a later event of the user already seen in an earlier file."""
     return ev.out_of_order_arrivals(tables.user_events(spark, folder))
@@ -392,3 +397,24 @@ def sessions_with_last_company(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.last_known_company(
         _sessions(spark, folder), tables.company_events(spark, folder), tables.companies(spark, folder)
     )
+
+
+def emitted_session_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """What late events change in the sessions that the gap-session stream has emitted.
+
+    The emitted sessions, the corrections and the corrected table are written; the
+    corrections are returned."""
+    target = fresh_folder(spark, "session_corrections")
+    events = lateness.mark_late(tables.user_events(spark, folder))
+    events.write.parquet(f"{target}/events")
+    events = spark.read.parquet(f"{target}/events")
+    newest = F.unix_millis(F.max("event_time")) - F.lit(int(lateness.DEFAULT_DELAY_SECONDS * 1000))
+    end_us = (events.agg(newest).first()[0] or 0) * 1000
+    closed = F.unix_micros("last_event_time") + F.lit(int(GAP_SECONDS * 1_000_000)) <= F.lit(end_us)
+    for name, rows in (("emitted", events.where("NOT is_late")), ("true", events)):
+        sess.gap_sessions(rows, gap_seconds=GAP_SECONDS).select(*SESSION_OUT).where(closed).write.parquet(f"{target}/{name}")
+    emitted = spark.read.parquet(f"{target}/emitted")
+    corrections.session_changes(emitted, spark.read.parquet(f"{target}/true")).write.parquet(f"{target}/corrections")
+    found = spark.read.parquet(f"{target}/corrections")
+    corrections.apply_changes(emitted, found).write.parquet(f"{target}/corrected")
+    return found

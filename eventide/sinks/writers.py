@@ -47,6 +47,11 @@ def console_sink(stream: DataFrame, checkpoint: str | None = None, **options: st
     return writer.start()
 
 
+def print_rows(batch: DataFrame) -> None:
+    """Print a micro-batch on the console, every row and whole values."""
+    batch.write.format("console").mode("append").option("numRows", 2**31 - 1).option("truncate", False).save()
+
+
 def foreach_batch_sink(
     stream: DataFrame,
     fn: Callable[[DataFrame, int], None],

@@ -24,6 +24,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from eventide.functions.timecalc import MICROS_PER_SECOND
 from eventide.runtime import completed_parts, read_small_file
 from eventide.operators import enrich, sessions as sess, store
+from eventide.sinks.writers import print_rows
 from eventide.sources import csv as csvsrc
 from eventide.sources.files import COMPANY_EVENT_FILE_SCHEMA, USER_EVENT_FILE_SCHEMA, paced_file_stream
 from eventide.streaming.stateful import (
@@ -463,6 +464,44 @@ def run_company_join(
         companies.unpersist()
 
 
+def run_company_traffic(
+    spark: SparkSession,
+    source: str,
+    companies: DataFrame,
+    output: str,
+    checkpoint: str,
+    display: Callable[[DataFrame], None] = print_rows,
+    delay: str = WATERMARK_DELAY,
+    state_partitions: int | None = None,
+    file_format: str = "parquet",
+) -> StreamingQuery:
+    """Events per hour and known company, landed and shown once the hour is final.
+
+    Each landed file is one micro-batch. An hour is final when the watermark reaches
+    its end; until then a row counts however late it comes. Open hours stay in the
+    checkpoint. Only final counts meet the company table, so rows of unknown
+    companies move the watermark like all others, and an id listed twice counts once.
+    """
+    s = stream_session(spark, state_partitions)
+    # Rows are late by the watermark of their own batch, not of the one before.
+    s.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
+    events = paced_file_stream(s, source, COMPANY_EVENT_FILE_SCHEMA, file_format).select("event_time", "company_id")
+    hours = events.withWatermark("event_time", delay).groupBy(F.window("event_time", "1 hour").alias("w"), "company_id").agg(F.count(F.lit(1)).alias("events"))
+    known = companies.select(F.col("id").alias("company_id")).distinct().persist()
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        final = batch.join(known, "company_id", "left_semi").select(F.col("w.start").alias("hour"), "company_id", "events").persist()
+        final.write.mode("overwrite").parquet(batch_folder(output, batch_id))
+        display(final)
+        final.unpersist()
+
+    writer = hours.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    try:
+        return run_until_caught_up(writer.start())
+    finally:
+        known.unpersist()
+
+
 def run_running_state(
     spark: SparkSession, source: str, output: str, checkpoint: str, state_partitions: int | None = None, file_format: str = "parquet"
 ) -> StreamingQuery:

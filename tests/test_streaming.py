@@ -237,3 +237,24 @@ def test_csv_files_are_taken_once(spark, scratch):
             file.write(f"user_id,event_time\n{user},2025-03-03T00:00:05+00:00\n")
         jobs.run_csv_ingest(spark, scratch + "/in", "user_events", scratch + "/out", scratch + "/ck")
     assert bag(spark.read.parquet(scratch + "/out").collect()) == bag([("1", at(5)), ("2", at(5))])
+
+
+def test_company_hours_are_counted_and_shown_once_final(spark, scratch):
+    schema = "event_id BIGINT, user_id STRING, event_time TIMESTAMP, company_id STRING, file_no INT"
+    companies = spark.createDataFrame([("7", 1), ("7", 2), ("8", 3)], "id string, size int")
+    # Made-up files. The first hour ends when the third file is due: its late row no longer counts.
+    files = [
+        [(1, "a", at(10), "7", 0), (1, "a", at(10), "7", 0), (2, "a", at(3000), "07", 0), (3, "a", None, "7", 0)],
+        [(4, "a", at(20), "8", 1), (5, "b", at(3601.5), None, 1)],
+        [(6, "a", at(3599), "7", 2), (7, "a", at(3602), "7", 2)],
+        [(8, "b", at(9000), "8", 3)],
+    ]
+    shown = []
+    for k, rows in enumerate(files):
+        path = f"{scratch}/in/f{k}"
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path)
+        if k in (1, 3):  # two files a run, so that the second resumes the first
+            jobs.run_company_traffic(
+                spark, scratch + "/in/f*", companies, scratch + "/out", scratch + "/ck", lambda rows: shown.extend(rows.collect()), state_partitions=1)
+    landed = spark.read.parquet(scratch + "/out").select("hour", "company_id", "events").collect()
+    assert bag(landed) == bag(shown) == bag([(at(0), "7", 2), (at(0), "8", 1), (at(3600), "7", 1)])

@@ -67,8 +67,9 @@ def stream_session(
     if state_partitions:
         child.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
     if state_partitions == 1:
-        # Compiling a batch's plan would take longer than running it on so few rows.
+        # Compiling a batch's plan, or planning it again midway, would take longer than running it on so few rows.
         child.conf.set("spark.sql.codegen.wholeStage", "false")
+        child.conf.set("spark.sql.adaptive.enabled", "false")
     child.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "true" if no_data_batches else "false")
     if large_state:
         child.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
@@ -487,19 +488,15 @@ def run_company_traffic(
     s.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
     events = paced_file_stream(s, source, COMPANY_EVENT_FILE_SCHEMA, file_format).select("event_time", "company_id")
     hours = events.withWatermark("event_time", delay).groupBy(F.window("event_time", "1 hour").alias("w"), "company_id").agg(F.count(F.lit(1)).alias("events"))
-    known = companies.select(F.col("id").alias("company_id")).distinct().persist()
+    known = companies.select(F.col("id").alias("company_id")).distinct().checkpoint()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        final = batch.join(known, "company_id", "left_semi").select(F.col("w.start").alias("hour"), "company_id", "events").persist()
+        final = batch.join(known, "company_id", "left_semi").select(F.col("w.start").alias("hour"), "company_id", "events")
         final.write.mode("overwrite").parquet(batch_folder(output, batch_id))
-        display(final)
-        final.unpersist()
+        display(s.read.schema(final.schema).parquet(batch_folder(output, batch_id)))
 
     writer = hours.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    try:
-        return run_until_caught_up(writer.start())
-    finally:
-        known.unpersist()
+    return run_until_caught_up(writer.start())
 
 
 def run_running_state(

@@ -20,10 +20,12 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from eventide.llm.columns import ranges, small_batches
 from eventide.runtime import fresh_folder
@@ -31,6 +33,8 @@ from eventide.runtime import fresh_folder
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A link is kept as one number: the first id times this, plus the second.
 LINK_BASE = 1 << 32
+# Rows whose links are looked up together.
+ROWS_AT_ONCE = 1000
 _WORDS = re.compile(r"\s*\S+(?:[^\S ]\s*\S+)*")
 
 
@@ -186,13 +190,25 @@ def score_links(aligned: DataFrame) -> DataFrame:
     second id, ties included) and ``count_sum`` (over the counts of all links) to
     rows with ``links``, which it drops. Rows without links get zeros, and repeated
     rows stay apart."""
-    path = fresh_folder(aligned.sparkSession, "aligned-tokens")
-    aligned.withColumn("_place", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
-    aligned = aligned.sparkSession.read.parquet(path)
+    spark = aligned.sparkSession
+    path = fresh_folder(spark, "aligned-tokens")
+    aligned.write.option("compression", "zstd").parquet(path)
+    aligned = spark.read.schema(aligned.schema).parquet(path)
+    # The table is small by its nature, see link_counts, so every task can have all of it.
+    counts = link_counts(aligned).toArrow().sort_by("link")
+    told = spark.sparkContext.broadcast(tuple(counts[c].to_numpy() for c in ("link", "count", "best")))
     own = [c for c in aligned.columns if c != "links"]
-    links = aligned.select(*own, F.explode_outer("links").alias("link"))
-    # The table is small by its nature, see link_counts.
-    scored = links.join(F.broadcast(link_counts(aligned)), "link", "left")
-    sums = scored.groupBy(*own).agg(
-        F.count("link").alias("n_links"), F.count_if("best").alias("n_best"), F.coalesce(F.sum("count"), F.lit(0)).alias("count_sum"))
-    return sums.drop("_place")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, count, best = told.value
+        for batch in batches:
+            for k in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.slice(k, ROWS_AT_ONCE)
+                links = part.column(len(own))
+                n_links = pc.fill_null(pc.list_value_length(links), 0).to_numpy().astype(np.int64)
+                place, ends = np.searchsorted(known, links.flatten().to_numpy()), np.append(0, np.cumsum(n_links))
+                n_best, count_sum = (np.diff(np.append(0, np.cumsum(x[place], dtype=np.int64))[ends]) for x in (best, count))
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *map(pa.array, (n_links, n_best, count_sum))], [*own, "n_links", "n_best", "count_sum"])
+
+    result = StructType([aligned.schema[c] for c in own] + [StructField(c, LongType()) for c in ("n_links", "n_best", "count_sum")])
+    return aligned.select(*own, "links").mapInArrow(run, result)

@@ -66,6 +66,15 @@ def matching_events(
     return events.join(ids, events[key] == ids["_id"], "left_semi")
 
 
+def known_ids_only(
+    events: DataFrame, companies: DataFrame, key: str = "company_id", dim_key: str = "id",
+    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """All events, with NULL in place of every key that the dimension doesn't have."""
+    ids = _dimension(companies.select(F.col(dim_key).alias("_id")).distinct(), broadcast_max_rows)
+    return events.join(ids, events[key] == ids["_id"], "left").withColumn(key, F.col("_id")).drop("_id")
+
+
 def duplicate_company_ids(companies: DataFrame, dim_key: str = "id") -> DataFrame:
     """Ids listed more than once, with their copies and the sizes they carry."""
     return (

@@ -52,13 +52,15 @@ def _typed(raw: DataFrame, columns: list[str]) -> DataFrame:
     return raw.select(*out, *[c for c in raw.columns if c not in columns])
 
 
-def read_feed(spark: SparkSession, path: str, feed: str, with_file_name: bool = False) -> DataFrame:
+def read_feed(spark: SparkSession, path: str, feed: str, with_file_name: bool = False, with_time_text: bool = False) -> DataFrame:
     """Landed CSV files of a feed as typed rows (``event_time`` TIMESTAMP, UTC).
 
     Line 0 of every file is skipped as a header whatever it holds, empty lines
-    are skipped, missing or empty fields are NULL and extra fields ignored."""
+    are skipped, missing or empty fields are NULL and extra fields ignored.
+    ``time_text``, on request, is the time field as the file has it."""
     columns = FEED_COLUMNS[feed]
-    return _typed(_raw_rows(spark.read, path, columns, _file_name(feed) if with_file_name else None), columns)
+    raw = _raw_rows(spark.read, path, columns, _file_name(feed) if with_file_name else None)
+    return _typed(raw.withColumn("time_text", F.col("event_time")) if with_time_text else raw, columns)
 
 
 def _file_name(feed: str) -> Column:

@@ -366,6 +366,14 @@ def run_late_split(
     s = stream_session(spark, state_partitions)
     events = paced_file_stream(s, source, USER_EVENT_FILE_SCHEMA, file_format)
     timed = events.where(F.col("event_time").isNotNull()).select(*LATE_COLUMNS).withWatermark("event_time", delay)
+    return land_with_watermark(spark, timed, output, checkpoint)
+
+
+def land_with_watermark(spark: SparkSession, timed: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
+    """Land the rows of a stream that has a watermark but no state.
+
+    Each micro-batch's rows get the batch's watermark, the one of the batch before,
+    and ``is_late``: whether their ``event_time`` is at or below the former."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         own, before = (batch_watermark(spark, checkpoint, k) for k in (batch_id, batch_id - 1))

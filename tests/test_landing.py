@@ -1,6 +1,9 @@
 import datetime as dt
+import pathlib
 
+from eventide.plans.landed import sessions_from_files
 from eventide.sources import landing
+from helpers import at
 
 MOD = dt.datetime(2025, 3, 3, 5, 0, 0)
 
@@ -43,3 +46,22 @@ def test_file_report_and_headers(spark):
     assert (report["c/1.csv"].header_ok, report["c/1.csv"].bad_lines) == (False, 1)
     mismatch = {r.file_name: r.looks_like_data for r in landing.header_mismatches(_lines(spark, ROWS)).collect()}
     assert mismatch == {"c/1.csv": False, "c/2.csv": True}
+
+
+def test_sessions_from_landed_files(spark, scratch):
+    # Made-up files: odd headers, a quoted field, a row without a valid time and one without a user.
+    files = {
+        "user_events/a.csv": 'user_id,event_time\n"u",2025-03-03 00:00:00\nu,not a time\n,2025-03-03T00:00:01Z\n',
+        "user_events/b.csv": "anything\nu,2025-03-03 00:00:10.5,extra\n",
+        "company_events/a.csv": "\nu,2025-03-03 00:00:05,7\nu,2025-03-03 01:00:05+01:00,10\nu,2025-03-03 00:00:05,07\nu,2025-03-03 00:00:05\n",
+    }
+    for name, text in files.items():
+        path = pathlib.Path(scratch, "in", name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+    companies = spark.createDataFrame([("7", 1), ("7", 2), ("10", 3)], "id STRING, size INT")
+    got = sessions_from_files(spark, scratch + "/in", companies, scratch + "/out").collect()
+    assert sorted(((r.user_id or "", r.first_event_time, r.last_event_time, r.number_events, r.companies) for r in got)) == [
+        ("", at(1), at(1), 1, []), ("u", at(0), at(5), 5, ["10", "7"]), ("u", at(10.5), at(10.5), 1, [])]
+    refused = spark.read.parquet(scratch + "/out/rows").where("quarantined = 'true'").collect()
+    assert [(r.file_name, r.time_text) for r in refused] == [("user_events/a.csv", "not a time")]

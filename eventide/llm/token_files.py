@@ -67,14 +67,15 @@ def document_token_counts(spark: SparkSession, path: str, separator: int, token_
         blocks = files.select(F.col("path").alias("file"), "content", block).select("file", "block", data.alias("data"))
     found = blocks.mapInArrow(search, "file string, block long, tokens long, ends array<long>")
 
-    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    # Only each block's counts and last separator pass through a file's window; the positions stay dealt by block.
     last = F.element_at("ends", -1)
-    stitched = found.select(
-        "file", "tokens", "ends", (F.col("block") * (step // token_bytes) + F.col("tokens")).alias("upto"),
-        F.coalesce(F.max(F.when(F.size("ends") > 0, last)).over(before) + 1, F.lit(0).cast("long")).alias("open"),
-        F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("document"),
-        F.lead("tokens").over(Window.partitionBy("file").orderBy("block")).isNull().alias("final"),
-    )
+    marks = found.select("file", "block", "tokens", F.size("ends").alias("n"), F.when(F.size("ends") > 0, last).alias("last"))
+    in_file = Window.partitionBy("file").orderBy("block")
+    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    marks = marks.select(
+        "file", "block", F.coalesce(F.max("last").over(before) + 1, F.lit(0).cast("long")).alias("open"),
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("document"), F.lead("tokens").over(in_file).isNull().alias("final"))
+    stitched = found.join(marks, ["file", "block"]).withColumn("upto", F.col("block") * (step // token_bytes) + F.col("tokens"))
     # The rest after a file's last separator counts as a document if it holds tokens.
     rest = F.col("final") & (F.coalesce(F.when(F.size("ends") > 0, last + 1), F.col("open")) < F.col("upto"))
     ends = stitched.withColumn("all", F.when(rest, F.concat("ends", F.array("upto"))).otherwise(F.col("ends")))

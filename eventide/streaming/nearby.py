@@ -27,8 +27,8 @@ SWITCH_SLOT_SECONDS = 60.0
 
 EVENT_COLUMNS = "event_id BIGINT, user_id STRING, event_time TIMESTAMP, company_id STRING"
 
-# (rows in time and open ones, watermark of the last run, watermark now) -> (finished rows, rows to keep); in microseconds.
-Step = Callable[[DataFrame, int, int], tuple[DataFrame, DataFrame]]
+# (rows in time and open ones, watermark in microseconds) -> (finished rows, rows to keep)
+Step = Callable[[DataFrame, int], tuple[DataFrame, DataFrame]]
 
 
 def _micros(time: Column | str) -> Column:
@@ -50,7 +50,7 @@ def _carry_on(spark: SparkSession, output: str, checkpoint: str, columns: str, s
     rows = rows.where((F.col("batch_id") > before) & ~F.col("is_late")).drop("batch_id", "is_late").withColumn("known", F.lit(False))
     if settled:
         rows = rows.unionByName(spark.read.schema(rows.schema).parquet(f"{checkpoint}/open/upto={before}").withColumn("known", F.lit(True)))
-    finished, kept = step(rows, *(1000 * batch_watermark(spark, checkpoint, k) for k in (before, landed[-1])))
+    finished, kept = step(rows, 1000 * batch_watermark(spark, checkpoint, landed[-1]))
     finished.write.mode("overwrite").parquet(f"{output}/after={before}")
     kept.write.mode("overwrite").parquet(f"{checkpoint}/open/upto={landed[-1]}")
 
@@ -60,17 +60,17 @@ def _carry_on(spark: SparkSession, output: str, checkpoint: str, columns: str, s
 
 def company_switches(events: DataFrame, span_seconds: float = SPAN_SECONDS, slot_seconds: float = SWITCH_SLOT_SECONDS) -> DataFrame:
     """Events whose user was at another company in the event before, at most
-    ``span_seconds`` earlier: ``(event_id, user_id, event_time, from_company_id, company_id)``.
+    ``span_seconds`` earlier, with that company as ``from_company_id``.
 
-    Events with equal times are in order of their ids. No column may hold NULL."""
+    Events with equal times are in order of their ids. User, time and company may not be NULL."""
     span, slot = (int(round(s * MICROS_PER_SECOND)) for s in (span_seconds, max(slot_seconds, span_seconds)))
     # The last events of a slot also open the next one, where they are only looked back at.
     own, reached = _slot("event_time", slot), _slot(F.timestamp_micros(_micros("event_time") + span), slot)
-    rows = events.select("event_id", "user_id", "event_time", "company_id", own.alias("own"), F.explode(F.array_distinct(F.array(own, reached))).alias("slot"))
+    rows = events.select("*", own.alias("own"), F.explode(F.array_distinct(F.array(own, reached))).alias("slot"))
     last = F.lag(F.struct("event_time", "company_id")).over(Window.partitionBy("user_id", "slot").orderBy("event_time", "event_id"))
     rows = rows.withColumn("last", last).where("own = slot").where(F.col("last.company_id") != F.col("company_id"))
     rows = rows.where(_micros("event_time") - _micros("last.event_time") <= span)
-    return rows.select("event_id", "user_id", "event_time", F.col("last.company_id").alias("from_company_id"), "company_id")
+    return rows.select(*events.columns, F.col("last.company_id").alias("from_company_id"))
 
 
 def run_company_switches(
@@ -94,15 +94,17 @@ def run_company_switches(
     timed = events.where("event_time IS NOT NULL").select("event_id", "user_id", "event_time", "company_id").withWatermark("event_time", delay)
     query = land_with_watermark(spark, timed, f"{checkpoint}/rows", checkpoint)
 
-    def step(rows: DataFrame, before: int, now: int) -> tuple[DataFrame, DataFrame]:
-        rows = rows.where("user_id IS NOT NULL AND company_id IS NOT NULL").dropDuplicates(["event_id"]).drop("known")
+    def step(rows: DataFrame, now: int) -> tuple[DataFrame, DataFrame]:
+        rows = rows.where("user_id IS NOT NULL AND company_id IS NOT NULL").dropDuplicates(["event_id"])
+        rows = rows.withColumn("passed", F.coalesce("passed", F.lit(False))).drop("known")
         at = _micros("event_time")
-        final = company_switches(rows, span_seconds).where(at <= now)
+        final = company_switches(rows, span_seconds).where((at <= now) & ~F.col("passed"))
         last = rows.where((at <= now) & (at + span > now)).groupBy("user_id").agg(F.max(F.struct("event_time", "event_id", "company_id")).alias("e"))
-        kept = rows.where(at > now).unionByName(last.select("e.event_id", "user_id", "e.event_time", "e.company_id"))
-        return (final.where(at > before) if before else final), kept
+        kept = rows.where(at > now).unionByName(last.select("e.event_id", "user_id", "e.event_time", "e.company_id", F.lit(True).alias("passed")))
+        return final.drop("passed"), kept
 
-    _carry_on(spark, output, checkpoint, EVENT_COLUMNS, step)
+    # ``passed`` marks the open events that the watermark had passed, whose switches are landed.
+    _carry_on(spark, output, checkpoint, f"{EVENT_COLUMNS}, passed BOOLEAN", step)
     return query
 
 
@@ -149,7 +151,7 @@ def run_company_attribution(
     both = users.unionByName(side(company_source, COMPANY_EVENT_FILE_SCHEMA, F.col("company_id"), True))
     query = land_with_watermark(spark, both.withColumn("paired", F.lit(False)), f"{checkpoint}/rows", checkpoint)
 
-    def step(rows: DataFrame, before: int, now: int) -> tuple[DataFrame, DataFrame]:
+    def step(rows: DataFrame, now: int) -> tuple[DataFrame, DataFrame]:
         users, companies = rows.where("NOT of_company"), rows.where("of_company")
         is_open = _micros("event_time") + span > now
         pairs = _around(users, companies, span, "left")

@@ -67,7 +67,7 @@ def test_company_switches_over_a_restart(spark, scratch):
         if before and before[1] != company and round(seconds - before[0], 3) <= SPAN and seconds <= watermarks[-1]:
             want.append((event_id, user, at(seconds), before[1], company))
         last[user] = (seconds, company)
-    got = spark.read.parquet(scratch + "/out").drop("after").collect()
+    got = spark.read.parquet(scratch + "/out").select("event_id", "user_id", "event_time", "from_company_id", "company_id").collect()
     assert len(want) > 10 and bag(got) == bag(want)
     open_rows = spark.read.parquet(scratch + "/ck/open").where("upto = 7").collect()
     assert min(r.event_time for r in open_rows) > at(watermarks[-1] - SPAN)

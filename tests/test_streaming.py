@@ -215,6 +215,11 @@ def test_company_join_shows_and_keeps_every_batch(spark, scratch):
     assert shown == [(0, 2), (1, 1)]
 
 
+def test_checkpoint_files_take_few_file_system_calls(spark):
+    manager = jobs.stream_session(spark).conf.get("spark.sql.streaming.checkpointFileManagerClass")
+    assert spark._jvm.java.lang.Class.forName(manager).getSimpleName() == "FileSystemBasedCheckpointFileManager"
+
+
 def test_row_counts_have_long_batch_ids(spark, scratch):
     src = land(spark, scratch + "/in", BACKFILL_FILES[:2])
     jobs.run_row_counts(spark, src, scratch + "/out", scratch + "/ck", state_partitions=1)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.timecalc import MICROS_PER_SECOND
+from eventide.operators.spread import deal, tasks_for
 
 BUCKET_SECONDS = 600.0
 
@@ -33,7 +34,9 @@ def busiest_spans(
     at = F.unix_micros(time)
     buckets = F.array_distinct(F.array(F.floor(at / F.lit(width)), F.floor((at - F.lit(span - 1)) / F.lit(width))))
     rows = events.where(F.col(time).isNotNull()).select(F.col(key).alias("k"), F.col(id_col).alias("id"), at.alias("at"), F.explode(buckets).alias("bucket"))
-    moments = rows.repartition("k", "bucket").distinct().groupBy("k", "bucket", "at").agg(F.count(F.lit(1)).alias("n"))
+    tasks = tasks_for(events)
+    dealt = rows.repartition("k", "bucket") if tasks is None else deal(rows, tasks, "k", "bucket")
+    moments = dealt.distinct().groupBy("k", "bucket", "at").agg(F.count(F.lit(1)).alias("n"))
     in_bucket = Window.partitionBy("k", "bucket")
     earlier = in_bucket.orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     counted = moments.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from eventide.functions.timecalc import MICROS_PER_SECOND, seconds_between, utc_hour
 from eventide.operators.ordering import number_rows, with_previous_time
 from eventide.operators.sessions import DEFAULT_GAP_SECONDS
+from eventide.operators.spread import deal, tasks_for
 
 EVENT_ORDER_TIEBREAK = ("event_id", "file_no")
 
@@ -133,7 +134,8 @@ def dedupe_first_delivery(events: DataFrame, id_col: str = "event_id", order_col
 def duplicate_deliveries(events: DataFrame, id_col: str = "event_id", file_col: str = "file_no") -> DataFrame:
     """Ids that occur in more than one row: copies, distinct files, first and last file."""
     return (
-        events.groupBy(id_col)
+        deal(events.select(id_col, file_col), tasks_for(events), id_col)
+        .groupBy(id_col)
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.countDistinct(file_col).alias("files"),

@@ -2,7 +2,7 @@
 
 import pytest
 
-from eventide.operators import peaks, spread
+from eventide.operators import events as ev, peaks, spread
 from helpers import bag, events
 
 
@@ -22,3 +22,7 @@ def check(monkeypatch, rows, job):
 
 def test_busiest_spans(monkeypatch, rows):
     check(monkeypatch, rows, peaks.busiest_spans)
+
+
+def test_duplicate_deliveries(monkeypatch, rows):
+    check(monkeypatch, rows, ev.duplicate_deliveries)

@@ -35,6 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.timecalc import MICROS_PER_SECOND
+from eventide.operators.spread import deal, tasks_for
 
 DEFAULT_GAP_SECONDS = 5.0
 DEFAULT_BUCKET_SECONDS = 60.0
@@ -102,7 +103,7 @@ def _partials(local: DataFrame) -> DataFrame:
     return partial.withColumn("_top", F.max("_lsid").over(Window.partitionBy("_k", "_b")))
 
 
-def _chained_segments(partial: DataFrame, spec: GapSpec) -> DataFrame:
+def _chained_segments(partial: DataFrame, spec: GapSpec, tasks: int | None = None) -> DataFrame:
     """Boundary segments with their chain number and the chain's totals.
 
     A segment is the first (``_pos`` 0) or last (``_pos`` 1) local session of a
@@ -111,6 +112,7 @@ def _chained_segments(partial: DataFrame, spec: GapSpec) -> DataFrame:
     segs = partial.where((F.col("_lsid") == 0) | (F.col("_lsid") == F.col("_top"))).withColumn(
         "_pos", F.when(F.col("_lsid") == 0, 0).otherwise(1)
     )
+    segs = deal(segs, tasks, "_k")
     w = Window.partitionBy("_k").orderBy("_s")
     prev_end = F.lag("_e").over(w)
     cbrk = F.when(prev_end.isNull() | (F.col("_s") - prev_end > F.lit(spec.gap_us)), 1).otherwise(0)
@@ -138,12 +140,14 @@ def gap_sessions(
     """One row per gap session: the keys, ``first_event_time``,
     ``last_event_time`` and ``number_events`` (rows, repeats included)."""
     spec = _spec(keys, time, gap_seconds, bucket_seconds)
-    partial = _partials(_local_sessions(_prepare(events, spec), spec))
+    # A task's memory follows its rows, so their number must not grow with the table.
+    tasks = tasks_for(events)
+    partial = _partials(_local_sessions(deal(_prepare(events, spec), tasks, "_k", "_b"), spec))
     interior = partial.where((F.col("_lsid") > 0) & (F.col("_lsid") < F.col("_top"))).select(
         "_k", "_s", "_e", "_n"
     )
     chained = (
-        _chained_segments(partial, spec)
+        _chained_segments(partial, spec, tasks)
         .groupBy("_k", "_chain")
         .agg(F.min("_s").alias("_s"), F.max("_e").alias("_e"), F.sum("_n").alias("_n"))
         .select("_k", "_s", "_e", "_n")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from eventide.operators import events as ev, peaks, spread
+from eventide.operators import events as ev, peaks, sessions, spread
 from helpers import bag, events
 
 
@@ -26,3 +26,7 @@ def test_busiest_spans(monkeypatch, rows):
 
 def test_duplicate_deliveries(monkeypatch, rows):
     check(monkeypatch, rows, ev.duplicate_deliveries)
+
+
+def test_gap_sessions(monkeypatch, rows):
+    check(monkeypatch, rows, sessions.gap_sessions)

@@ -228,6 +228,13 @@ def test_row_counts_have_long_batch_ids(spark, scratch):
     assert bag(counts.collect()) == bag([(0, 0, 6), (1, 1, 4)])
 
 
+def test_row_counts_land_as_one_small_file(spark, scratch):
+    src = land(spark, scratch + "/in", BACKFILL_FILES[:2])
+    jobs.run_row_counts(spark, src, scratch + "/out", scratch + "/ck", state_partitions=2)
+    landed = [os.path.relpath(f, scratch + "/out") for f in glob.glob(scratch + "/out/**/*", recursive=True) if os.path.isfile(f)]
+    assert sorted(landed) == ["batch_id=0/counts.parquet", "batch_id=1/counts.parquet"]
+
+
 def test_top_rows_are_printed(spark, capsys):
     jobs.show_top_rows(spark.createDataFrame([("b",), ("a",)], "user_id string"), 3, n=1)
     out = capsys.readouterr().out

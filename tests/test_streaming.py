@@ -235,6 +235,13 @@ def test_row_counts_land_as_one_small_file(spark, scratch):
     assert sorted(landed) == ["batch_id=0/counts.parquet", "batch_id=1/counts.parquet"]
 
 
+def test_late_rows_land_in_one_file_with_the_others(spark, scratch):
+    src = land(spark, scratch + "/in", [[(1, "x", 100.0)], [(2, "p", 10.0), (3, "x", 200.0)]])
+    jobs.run_late_split(spark, src, scratch + "/rows", scratch + "/ck", state_partitions=1)
+    assert len(glob.glob(scratch + "/rows/batch_id=1/**/*.parquet", recursive=True)) == 1
+    assert [r.event_id for r in jobs.late_rows(spark, scratch + "/rows").collect()] == [2]
+
+
 def test_top_rows_are_printed(spark, capsys):
     jobs.show_top_rows(spark.createDataFrame([("b",), ("a",)], "user_id string"), 3, n=1)
     out = capsys.readouterr().out

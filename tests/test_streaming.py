@@ -242,6 +242,10 @@ def test_late_rows_land_in_one_file_with_the_others(spark, scratch):
     assert [r.event_id for r in jobs.late_rows(spark, scratch + "/rows").collect()] == [2]
 
 
+def test_batches_are_planned_once(spark):
+    assert jobs.stream_session(spark).conf.get("spark.sql.adaptive.enabled") == "false"
+
+
 def test_top_rows_are_printed(spark, capsys):
     jobs.show_top_rows(spark.createDataFrame([("b",), ("a",)], "user_id string"), 3, n=1)
     out = capsys.readouterr().out

@@ -9,6 +9,8 @@ import os
 import random
 import time
 
+from pyspark.sql import functions as F
+
 from eventide.sources.files import USER_EVENT_FILE_SCHEMA, paced_file_stream
 from eventide.streaming import jobs
 from helpers import EVENT_SCHEMA, at, bag, events
@@ -163,6 +165,12 @@ def test_incremental_sessions_match_whole_history(spark, scratch):
     assert sorted(r.bucket - base_hour for r in touched) == [1, 2]
 
 
+def test_session_fragments_are_one_row_per_user_and_slot(spark):
+    rows = [(1, "a", 0.0, 1), (2, "a", 4.9, 3), (3, "a", 5.0, 2), (4, None, 4.0, 0), (5, None, 1.0, 0), (6, "b", None, 0)]
+    found = jobs.session_fragment_stream(events(spark, rows)).select("user_id", F.timestamp_micros("_s"), F.timestamp_micros("_e"), "_n", "last_file_no")
+    assert bag(found.collect()) == bag([("a", at(0), at(4.9), 2, 3), ("a", at(5), at(5), 1, 2), (None, at(1), at(4), 2, 0)])
+
+
 def test_incremental_sessions_resume_at_next_file(spark, scratch):
     src = land(spark, scratch + "/in", INCREMENTAL_FILES[:2])
     jobs.run_incremental_sessions(spark, src, scratch + "/ck", state_partitions=2)

@@ -254,6 +254,24 @@ def test_batches_are_planned_once(spark):
     assert jobs.stream_session(spark).conf.get("spark.sql.adaptive.enabled") == "false"
 
 
+def _shuffles(query, capsys):
+    """Whether the last micro-batch of a query dealt its rows by a shuffle."""
+    capsys.readouterr()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStore" in plan or "StreamingDeduplicate" in plan
+    return "Exchange" in plan
+
+
+def test_running_state_reads_a_file_beside_its_state(spark, scratch, capsys):
+    src = land(spark, scratch + "/in", [[(1, "a", 10.0), (2, "b", 5.0)], [(3, "a", 7.0)]])
+    for partitions in (1, 2):
+        query = jobs.run_running_state(spark, src, f"{scratch}/out{partitions}", f"{scratch}/ck{partitions}", state_partitions=partitions)
+        assert _shuffles(query, capsys) == (partitions > 1)
+        state = jobs.final_state(spark.read.parquet(f"{scratch}/out{partitions}")).collect()
+        assert bag(state) == bag([("a", at(7), at(10), 2), ("b", at(5), at(5), 1)])
+
+
 def test_top_rows_are_printed(spark, capsys):
     jobs.show_top_rows(spark.createDataFrame([("b",), ("a",)], "user_id string"), 3, n=1)
     out = capsys.readouterr().out

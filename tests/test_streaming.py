@@ -272,6 +272,13 @@ def test_running_state_reads_a_file_beside_its_state(spark, scratch, capsys):
         assert bag(state) == bag([("a", at(7), at(10), 2), ("b", at(5), at(5), 1)])
 
 
+def test_dedupe_reads_a_file_beside_its_state(spark, scratch, capsys):
+    src = land(spark, scratch + "/in", [[(1, "a", 10.0), (1, "a", 10.0)], [(2, "a", 5.0), (1, "a", 10.0)]])
+    query = jobs.run_dedupe(spark, src, scratch + "/out", scratch + "/ck", state_partitions=1)
+    assert not _shuffles(query, capsys)
+    assert sorted((r.event_id, r.file_no) for r in spark.read.parquet(scratch + "/out").collect()) == [(1, 0), (2, 1)]
+
+
 def test_top_rows_are_printed(spark, capsys):
     jobs.show_top_rows(spark.createDataFrame([("b",), ("a",)], "user_id string"), 3, n=1)
     out = capsys.readouterr().out

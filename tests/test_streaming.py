@@ -279,6 +279,13 @@ def test_dedupe_reads_a_file_beside_its_state(spark, scratch, capsys):
     assert sorted((r.event_id, r.file_no) for r in spark.read.parquet(scratch + "/out").collect()) == [(1, 0), (2, 1)]
 
 
+def test_incremental_sessions_read_a_file_beside_their_state(spark, scratch, capsys):
+    src = land(spark, scratch + "/in", INCREMENTAL_FILES)
+    query = jobs.run_incremental_sessions(spark, src, scratch + "/ck", state_partitions=1)
+    assert not _shuffles(query, capsys)
+    assert bag(jobs.incremental_session_table(spark, scratch + "/ck").collect()) == _brute_with_files(INCREMENTAL_FILES)
+
+
 def test_top_rows_are_printed(spark, capsys):
     jobs.show_top_rows(spark.createDataFrame([("b",), ("a",)], "user_id string"), 3, n=1)
     out = capsys.readouterr().out

@@ -302,7 +302,7 @@ def test_csv_files_are_taken_once(spark, scratch):
     assert bag(spark.read.parquet(scratch + "/out").collect()) == bag([("1", at(5)), ("2", at(5))])
 
 
-def test_company_hours_are_counted_and_shown_once_final(spark, scratch):
+def test_company_hours_are_counted_and_shown_once_final(spark, scratch, capsys):
     schema = "event_id BIGINT, user_id STRING, event_time TIMESTAMP, company_id STRING, file_no INT"
     companies = spark.createDataFrame([("7", 1), ("7", 2), ("8", 3)], "id string, size int")
     # Made-up files. The first hour ends when the third file is due: its late row no longer counts.
@@ -317,7 +317,8 @@ def test_company_hours_are_counted_and_shown_once_final(spark, scratch):
         path = f"{scratch}/in/f{k}"
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path)
         if k in (1, 3):  # two files a run, so that the second resumes the first
-            jobs.run_company_traffic(
+            query = jobs.run_company_traffic(
                 spark, scratch + "/in/f*", companies, scratch + "/out", scratch + "/ck", lambda rows: shown.extend(rows.collect()), state_partitions=1)
+            assert not _shuffles(query, capsys)
     landed = spark.read.parquet(scratch + "/out").select("hour", "company_id", "events").collect()
     assert bag(landed) == bag(shown) == bag([(at(0), "7", 2), (at(0), "8", 1), (at(3600), "7", 1)])

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventide.functions.timecalc import MICROS_PER_SECOND
 from eventide.runtime import completed_parts
 from eventide.sources.files import COMPANY_EVENT_FILE_SCHEMA, USER_EVENT_FILE_SCHEMA, paced_file_stream
-from eventide.streaming.jobs import WATERMARK_DELAY, batch_watermark, land_with_watermark, stream_session
+from eventide.streaming.jobs import WATERMARK_DELAY, batch_watermark, beside_state, land_with_watermark, stream_session
 
 SPAN_SECONDS = 5.0
 SWITCH_SLOT_SECONDS = 60.0
@@ -149,7 +149,7 @@ def run_company_attribution(
 
     users = side(user_source, USER_EVENT_FILE_SCHEMA, F.lit(None).cast("string"), False)
     both = users.unionByName(side(company_source, COMPANY_EVENT_FILE_SCHEMA, F.col("company_id"), True))
-    query = land_with_watermark(spark, both.withColumn("paired", F.lit(False)), f"{checkpoint}/rows", checkpoint)
+    query = land_with_watermark(spark, beside_state(both.withColumn("paired", F.lit(False)), partitions), f"{checkpoint}/rows", checkpoint)
 
     def step(rows: DataFrame, now: int) -> tuple[DataFrame, DataFrame]:
         users, companies = rows.where("NOT of_company"), rows.where("of_company")

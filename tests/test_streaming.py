@@ -250,6 +250,17 @@ def test_late_rows_land_in_one_file_with_the_others(spark, scratch):
     assert [r.event_id for r in jobs.late_rows(spark, scratch + "/rows").collect()] == [2]
 
 
+def test_tasks_share_a_large_file(spark, scratch):
+    noise = F.xxhash64("id")  # made-up rows that do not compress
+    rows = spark.range(80_000).select(
+        noise.alias("event_id"), F.hex(noise).alias("user_id"), F.timestamp_micros(F.abs(noise) % 10**15).alias("event_time"), F.lit(0).alias("file_no"), F.current_timestamp().alias("arrived_at"))
+    rows.coalesce(1).write.option("parquet.block.size", 1 << 20).parquet(scratch + "/in")
+    jobs.run_late_split(spark, scratch + "/in", scratch + "/out", scratch + "/ck")
+    assert len(glob.glob(scratch + "/out/batch_id=0/*.parquet")) > 1
+    kept = jobs.kept_rows(spark, scratch + "/out")
+    assert kept.count() == 80_000 and kept.exceptAll(spark.read.parquet(scratch + "/in").select(*jobs.LATE_COLUMNS)).isEmpty()
+
+
 def test_batches_are_planned_once(spark):
     assert jobs.stream_session(spark).conf.get("spark.sql.adaptive.enabled") == "false"
 

@@ -99,3 +99,11 @@ def test_attribution_over_a_restart(spark, scratch):
     assert sum(w[3] is None for w in want) > 3 and len(want) > 50 and bag(got) == bag(want)
     open_rows = spark.read.parquet(scratch + "/ck/open").where("upto = 7").collect()
     assert all(r.event_time > at(watermarks[-1] - SPAN) for r in open_rows)
+
+
+def test_attribution_lands_both_small_files_at_once(spark, scratch):
+    sources = [
+        land(spark, f"{scratch}/{name}", schema, made_up_batches(seed, seed == 5)[:2])
+        for seed, name, schema in ((4, "users", USER_EVENT_FILE_SCHEMA), (5, "companies", COMPANY_EVENT_FILE_SCHEMA))]
+    nearby.run_company_attribution(spark, *sources, scratch + "/out", scratch + "/ck", partitions=1)
+    assert len(glob.glob(scratch + "/ck/rows/batch_id=0/*.parquet")) == 1

@@ -230,6 +230,38 @@ def tag_sessions(
     return tagged.drop(*[c for c in tagged.columns if c.startswith("_")])
 
 
+def chain_points(points: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """Gap sessions of counted points in time: ``user_id``, ``us`` (microseconds) and ``n`` (events).
+
+    Points of a user within a slot as long as the gap share a session, so one piece a slot
+    is dealt on, however many they are. Pieces are chained within spans of 720 slots. Only a run
+    that comes within the gap of its span's edge can go on in the next one: those few
+    meet in one group per user, while all others stay in their span's."""
+    gap = int(round(gap_seconds * MICROS_PER_SECOND))
+    span = 720 * gap
+
+    def start(length: int) -> Column:
+        return F.col("us") - F.pmod("us", F.lit(length))
+
+    def chain(pieces: DataFrame, *keys: str) -> DataFrame:
+        in_order = Window.partitionBy(*keys).orderBy("_s")
+        opens = F.coalesce((F.col("_s") - F.lag("_e").over(in_order) > F.lit(gap)).cast("int"), F.lit(0))
+        run = F.sum("_opens").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return pieces.withColumn("_opens", opens).withColumn("_run", run).groupBy(*keys, "_run").agg(
+            F.min("_s").alias("_s"), F.max("_e").alias("_e"), F.sum("_n").alias("_n"))
+
+    pieces = points.groupBy("user_id", start(span).alias("_span"), start(gap).alias("_slot")).agg(
+        F.min("us").alias("_s"), F.max("us").alias("_e"), F.sum("n").alias("_n"))
+    inside = (F.col("_s") - F.col("_span") > F.lit(gap)) & (F.col("_span") + F.lit(span) - F.col("_e") > F.lit(gap))
+    runs = chain(pieces, "user_id", "_span").withColumn("_group", F.when(inside, F.col("_span")))
+    return chain(runs, "user_id", "_group").select(
+        "user_id",
+        F.timestamp_micros("_s").alias("first_event_time"),
+        F.timestamp_micros("_e").alias("last_event_time"),
+        F.col("_n").cast("bigint").alias("number_events"),
+    )
+
+
 def gap_sessions_in_batch(
     events: DataFrame,
     keys: Sequence[str] | str | None = None,

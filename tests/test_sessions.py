@@ -1,3 +1,4 @@
+import datetime as dt
 import random
 
 import pytest
@@ -142,3 +143,24 @@ def test_gap_sensitivity_matches_sessionizing_each_gap(spark, seed):
     got = {r.gap_seconds: r.sessions for r in ev.gap_sensitivity(events(spark, rows), gaps).collect()}
     want = {g: len(brute_sessions([(r[1], r[2]) for r in rows], gap_s=g)) for g in gaps}
     assert got == want
+
+
+def test_chained_points_equal_plain_sessions(spark, capsys):
+    # Made-up times on and beside the edges of slots (5 s) and spans (3600 s), before and after 1970.
+    steps = [0, 5, 5.000001, 4.999999, 0.5, 3590, 3600, 7195]
+    rng = random.Random(6)
+    rows, seconds = [], {"a": 0.0, "b": 3599.9, None: 7200.0}
+    for _ in range(600):
+        user = rng.choice(list(seconds))
+        seconds[user] = round(seconds[user] + rng.choice(steps), 6)
+        rows.append((user, seconds[user]))
+    base = int(at(0).replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    points = spark.createDataFrame([(user, base + round(sec * 1_000_000), 1) for user, sec in rows], "user_id string, us bigint, n bigint")
+    chained = sess.chain_points(points)
+    assert bag(chained.collect()) == brute_sessions(rows)
+    early = sess.chain_points(points.withColumn("us", F.col("us") - 2 * base)).select("number_events")
+    assert bag(early.collect()) == bag((n,) for *_, n in brute_sessions(rows).elements())
+    # The rows pass through once: nothing is computed twice to be joined.
+    capsys.readouterr()
+    chained.explain()
+    assert "Join" not in capsys.readouterr().out

@@ -333,3 +333,13 @@ def test_company_hours_are_counted_and_shown_once_final(spark, scratch, capsys):
             assert not _shuffles(query, capsys)
     landed = spark.read.parquet(scratch + "/out").select("hour", "company_id", "events").collect()
     assert bag(landed) == bag(shown) == bag([(at(0), "7", 2), (at(0), "8", 1), (at(3600), "7", 1)])
+
+
+def test_each_watermark_is_read_once(spark, scratch, monkeypatch):
+    read, plain = [], jobs.batch_watermark
+    monkeypatch.setattr(jobs, "batch_watermark", lambda s, checkpoint, k: read.append(k) or plain(s, checkpoint, k))
+    src = land(spark, scratch + "/in", [[(1, "x", 100.0)], [(2, "p", 10.0), (3, "x", 200.0)], [(4, "q", 199.0), (5, "q", 300.0)]])
+    jobs.run_late_split(spark, src, scratch + "/rows", scratch + "/ck", state_partitions=1)
+    assert sorted(read) == [-1, 0, 1, 2]
+    marks = jobs.landed_rows(spark, scratch + "/rows").select("event_id", "watermark_before", "watermark", "is_late").collect()
+    assert bag(marks) == bag([(1, None, None, False), (2, None, at(99), True), (3, None, at(99), False), (4, at(99), at(199), True), (5, at(99), at(199), False)])

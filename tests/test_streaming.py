@@ -343,3 +343,16 @@ def test_each_watermark_is_read_once(spark, scratch, monkeypatch):
     assert sorted(read) == [-1, 0, 1, 2]
     marks = jobs.landed_rows(spark, scratch + "/rows").select("event_id", "watermark_before", "watermark", "is_late").collect()
     assert bag(marks) == bag([(1, None, None, False), (2, None, at(99), True), (3, None, at(99), False), (4, at(99), at(199), True), (5, at(99), at(199), False)])
+
+
+def test_company_join_shows_the_landed_rows(spark, scratch):
+    with open(scratch + "/companies.csv", "w") as file:
+        file.write("id,size\n7,10\n")
+    rows = [(1, "b", at(1), "7", 0), (2, "a", at(2), "8", 0)]
+    spark.createDataFrame(rows, "event_id BIGINT, user_id STRING, event_time TIMESTAMP, company_id STRING, file_no INT").coalesce(1).write.parquet(scratch + "/in")
+    shown = []
+    jobs.run_company_join(spark, scratch + "/in", scratch + "/companies.csv", scratch + "/out", scratch + "/ck",
+                          display=lambda batch, k: shown.append((batch.inputFiles(), batch.collect())))
+    (files, batch), = shown
+    assert files and all("/out/batch_id=0/" in f for f in files)
+    assert bag(batch) == bag([(1, "b", at(1), "7", 0, "7", 10)])
